@@ -49,7 +49,7 @@ def is_raw_file_name(name: str | Column) -> Column:
 
 def month_from_file_name(name: str | Column) -> Column:
     """The date between the first and second ``_`` of a raw file name, NULL if it does not parse."""
-    return F.try_to_date(F.split_part(_col(name), F.lit("_"), F.lit(2)), F.lit(ISO_DATE))
+    return F.try_to_date(F.split_part(_col(name), F.lit("_"), F.lit(2)), ISO_DATE)
 
 
 def parse_iso_date_strict(text: str | Column, what: str = "release_date") -> Column:
@@ -60,6 +60,6 @@ def parse_iso_date_strict(text: str | Column, what: str = "release_date") -> Col
     silently becoming NULL.
     """
     t = _col(text)
-    parsed = F.try_to_date(t, F.lit(ISO_DATE))
+    parsed = F.try_to_date(t, ISO_DATE)
     bad = t.isNotNull() & (t != F.lit("")) & parsed.isNull()
     return F.when(bad, F.raise_error(F.concat(F.lit(f"invalid {what}: "), t))).otherwise(parsed).cast("date")

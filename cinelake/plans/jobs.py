@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.operators import analysis as A
+from cinelake.operators import audit as AU
 from cinelake.operators import dashboard as D
+from cinelake.operators import enrich as E
+from cinelake.operators import ingest as I
 from cinelake.operators.genres import load_genres as _load_genres
 from cinelake.plans import standins as S
 from cinelake.sources.tables import Tables
@@ -218,3 +221,63 @@ def default_view_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every figure of one dashboard rerun for the report selection."""
     return D.dashboard_page(_titles(spark, tables_dir), _genre_rows(spark, tables_dir), REPORT_SELECTION)
+
+
+# --- ingest and enrichment ------------------------------------------------------
+
+# Cursor of the raw-file feed: the last file name already processed.
+FEED_CURSOR = "movies_2025-12-01_2025-12-31.json"
+
+
+def page_payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paging fields and result counts of every logged discover response."""
+    return I.page_fields(Tables(spark, tables_dir).raw_pages)
+
+
+def fetch_month_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of each month's latest complete fetch run, as JSON text."""
+    return I.month_records(Tables(spark, tables_dir).raw_pages)
+
+
+def load_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The film table after reloading every month that has a complete run."""
+    t = Tables(spark, tables_dir)
+    return I.load_month_partitions(t.movie_history, t.raw_pages)
+
+
+def revenue_lookup_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of every logged revenue lookup per film and month."""
+    return E.lookup_outcomes(Tables(spark, tables_dir).revenue_responses)
+
+
+def missing_revenue_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Film-months whose revenue is still unknown."""
+    return E.missing_revenue_keys(Tables(spark, tables_dir).movie_history)
+
+
+def add_movie_revenues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored film table with missing revenues filled from successful lookups."""
+    t = Tables(spark, tables_dir)
+    return E.add_movie_revenues(t.movie_history, t.revenue_responses)
+
+
+def load_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reloaded month: records retrieved, keys to fetch, lookups found."""
+    t = Tables(spark, tables_dir)
+    return AU.load_audit_counts(t.raw_pages, t.revenue_responses)
+
+
+def month_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month in the data with its date range and raw file name."""
+    t = Tables(spark, tables_dir)
+    return I.month_ranges(t.movie_history, t.raw_pages)
+
+
+def partition_from_filename(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw monthly files of the landing folder and their months."""
+    return I.raw_month_files(Tables(spark, tables_dir).landing_files)
+
+
+def new_month_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw monthly files listed after the feed cursor."""
+    return I.files_after_cursor(Tables(spark, tables_dir).landing_files, FEED_CURSOR)
