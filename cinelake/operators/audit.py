@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.enrich import lookup_outcomes
-from cinelake.operators.ingest import latest_complete_runs, month_records
+from cinelake.operators.enrich import REVENUE_LOOKUP_OUTCOMES_SQL, lookup_outcomes
+from cinelake.operators.ingest import (
+    FETCH_MONTH_FILES_SQL,
+    LATEST_COMPLETE_RUNS_SQL,
+    latest_complete_runs,
+    month_records,
+)
 
 
 def load_audit_counts(raw_pages: DataFrame, responses: DataFrame) -> DataFrame:
@@ -41,3 +46,20 @@ def load_audit_counts(raw_pages: DataFrame, responses: DataFrame) -> DataFrame:
         F.coalesce("keys_to_fetch", F.lit(0)).cast("long").alias("keys_to_fetch"),
         F.coalesce("lookups_found", F.lit(0)).cast("long").alias("lookups_found"),
     )
+
+
+# Reference SQL (DuckDB, over ``raw_pages`` and ``revenue_responses`` views).
+LOAD_AUDIT_COUNTS_SQL = f"""
+WITH latest AS ({LATEST_COMPLETE_RUNS_SQL}),
+records AS (
+    SELECT request_month, CAST(json_extract(record, '$.id') AS INTEGER) AS id FROM ({FETCH_MONTH_FILES_SQL})
+),
+found AS (SELECT movie_id, request_month FROM ({REVENUE_LOOKUP_OUTCOMES_SQL}) WHERE outcome = 'found'),
+keys AS (SELECT DISTINCT request_month, id FROM records WHERE id IS NOT NULL)
+SELECT l.request_month AS partition_month,
+       CAST((SELECT count(*) FROM records r WHERE r.request_month = l.request_month) AS BIGINT) AS records_retrieved,
+       CAST((SELECT count(*) FROM keys k WHERE k.request_month = l.request_month) AS BIGINT) AS keys_to_fetch,
+       CAST((SELECT count(*) FROM keys k JOIN found f ON f.movie_id = k.id AND f.request_month = k.request_month
+             WHERE k.request_month = l.request_month) AS BIGINT) AS lookups_found
+FROM latest l
+"""

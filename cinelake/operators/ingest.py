@@ -228,3 +228,107 @@ def files_after_cursor(listing: DataFrame, cursor: str | None) -> DataFrame:
     return files.select(
         "file_name", month_from_file_name("file_name").alias("partition_month"), "modified_at"
     )
+
+
+# Reference SQL (DuckDB, over ``raw_pages``, ``movie_history`` and
+# ``landing_files`` views).
+PAGE_PAYLOAD_FIELDS_SQL = """
+SELECT DISTINCT ON (fetch_id) fetch_id, run_id, request_month, page, status, fetched_at,
+       CASE WHEN status = 200 THEN coalesce(TRY_CAST(json_extract(body, '$.total_pages') AS INTEGER), 1) END
+           AS total_pages,
+       CASE WHEN status = 200 THEN TRY_CAST(json_extract(body, '$.total_results') AS INTEGER) END AS total_results,
+       CASE WHEN status = 200 THEN CAST(coalesce(json_array_length(body, '$.results'), 0) AS INTEGER) END
+           AS n_results,
+       CASE WHEN status <> 200 AND json_valid(body) THEN json_extract_string(body, '$.status_message') END
+           AS error_message
+FROM raw_pages
+"""
+
+LATEST_COMPLETE_RUNS_SQL = """
+SELECT request_month, run_id, started_at, total_pages
+FROM (
+    SELECT r.*
+    FROM (
+        SELECT run_id, max(request_month) AS request_month, bool_and(status = 200) AS all_ok,
+               max(CASE WHEN page = 1 AND status = 200
+                        THEN coalesce(TRY_CAST(json_extract(body, '$.total_pages') AS INTEGER), 1) END) AS total_pages,
+               max(CASE WHEN page = 1 THEN fetched_at END) AS started_at
+        FROM raw_pages GROUP BY run_id
+    ) r
+    WHERE all_ok AND started_at IS NOT NULL AND total_pages IS NOT NULL
+      AND total_pages = (SELECT count(DISTINCT p.page) FROM raw_pages p
+                         WHERE p.run_id = r.run_id AND p.page BETWEEN 1 AND r.total_pages)
+)
+QUALIFY row_number() OVER (PARTITION BY request_month ORDER BY started_at DESC, run_id DESC) = 1
+"""
+
+FETCH_MONTH_FILES_SQL = f"""
+WITH latest AS ({LATEST_COMPLETE_RUNS_SQL}),
+picked AS (
+    SELECT run_id, page, fetch_id FROM raw_pages
+    QUALIFY row_number() OVER (PARTITION BY run_id, page ORDER BY fetched_at DESC, fetch_id DESC) = 1
+),
+chosen AS (
+    SELECT p.fetch_id, l.request_month, l.run_id, p.page
+    FROM picked p JOIN latest l USING (run_id)
+    WHERE p.page BETWEEN 1 AND l.total_pages
+),
+bodies AS (
+    SELECT c.request_month, c.run_id, c.page, json_extract(b.body, '$.results[*]') AS results
+    FROM chosen c JOIN (SELECT DISTINCT ON (fetch_id) fetch_id, body FROM raw_pages) b USING (fetch_id)
+)
+SELECT request_month, run_id, page, CAST(generate_subscripts(results, 1) AS INTEGER) AS position,
+       CAST(unnest(results) AS VARCHAR) AS record
+FROM bodies
+"""
+
+NORMALIZED_RECORDS_SQL = f"""
+SELECT CAST(json_extract(record, '$.id') AS INTEGER) AS id,
+       json_extract_string(record, '$.title') AS title,
+       json_extract_string(record, '$.original_title') AS original_title,
+       json_extract_string(record, '$.original_language') AS original_language,
+       json_extract_string(record, '$.overview') AS overview,
+       CAST(nullif(json_extract_string(record, '$.release_date'), '') AS DATE) AS release_date,
+       coalesce(CAST(json_extract(record, '$.genre_ids') AS INTEGER[]), []) AS genre_ids,
+       CAST(json_extract(record, '$.popularity') AS DOUBLE) AS popularity,
+       CAST(json_extract(record, '$.vote_average') AS DOUBLE) AS vote_average,
+       CAST(json_extract(record, '$.vote_count') AS INTEGER) AS vote_count,
+       CAST(json_extract(record, '$.adult') AS BOOLEAN) AS adult,
+       json_extract_string(record, '$.backdrop_path') AS backdrop_path,
+       json_extract_string(record, '$.poster_path') AS poster_path,
+       CAST(json_extract(record, '$.video') AS BOOLEAN) AS video,
+       request_month AS partition_month,
+       CAST(NULL AS BIGINT) AS revenue
+FROM ({FETCH_MONTH_FILES_SQL})
+"""
+
+LOAD_MONTH_PARTITIONS_SQL = f"""
+SELECT * FROM movie_history
+WHERE partition_month NOT IN (SELECT request_month FROM ({LATEST_COMPLETE_RUNS_SQL}))
+UNION ALL
+{NORMALIZED_RECORDS_SQL}
+"""
+
+MONTH_RANGES_SQL = """
+SELECT partition_month,
+       strftime(date_trunc('month', partition_month), '%Y-%m-%d') AS range_start,
+       strftime(last_day(partition_month), '%Y-%m-%d') AS range_end,
+       'movies_' || strftime(date_trunc('month', partition_month), '%Y-%m-%d') || '_'
+           || strftime(last_day(partition_month), '%Y-%m-%d') || '.json' AS file_name
+FROM (SELECT partition_month FROM movie_history UNION SELECT request_month FROM raw_pages)
+WHERE partition_month IS NOT NULL
+"""
+
+PARTITION_FROM_FILENAME_SQL = """
+SELECT file_name, CAST(try_strptime(split_part(file_name, '_', 2), '%Y-%m-%d') AS DATE) AS partition_month
+FROM landing_files
+WHERE starts_with(file_name, 'movies_') AND ends_with(file_name, '.json')
+"""
+
+NEW_MONTH_FILES_SQL = """
+SELECT file_name, CAST(try_strptime(split_part(file_name, '_', 2), '%Y-%m-%d') AS DATE) AS partition_month,
+       modified_at
+FROM landing_files
+WHERE starts_with(file_name, 'movies_') AND ends_with(file_name, '.json')
+  AND file_name > 'movies_2025-12-01_2025-12-31.json'
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections import Counter
@@ -52,11 +53,32 @@ def _close_enough(a, b, rel: float) -> bool:
     return a == b
 
 
-def assert_same_rows(df: DataFrame, tables_dir: str, sql: str, digits: int = 6, rel: float = 1e-9) -> int:
-    """Assert ``df`` and ``sql`` return the same multiset of rows; return the row count."""
+def _canonical_json(text):
+    return None if text is None else json.dumps(json.loads(text), sort_keys=True, ensure_ascii=False)
+
+
+def assert_same_rows(
+    df: DataFrame,
+    tables_dir: str,
+    sql: str,
+    digits: int = 6,
+    rel: float = 1e-9,
+    json_cols: tuple[str, ...] = (),
+) -> int:
+    """Assert ``df`` and ``sql`` return the same multiset of rows; return the row count.
+
+    Columns named in ``json_cols`` hold JSON text and are compared as parsed JSON.
+    """
     cols, expected = duckdb_rows(tables_dir, sql)
     assert list(df.columns) == cols, (df.columns, cols)
     got = [tuple(r) for r in df.collect()]
+    if json_cols:
+        idx = [cols.index(c) for c in json_cols]
+
+        def canon(rows):
+            return [tuple(_canonical_json(v) if i in idx else v for i, v in enumerate(r)) for r in rows]
+
+        got, expected = canon(got), canon(expected)
     assert len(got) == len(expected), (len(got), len(expected))
     g = Counter(tuple(_norm(v, digits) for v in r) for r in got)
     e = Counter(tuple(_norm(v, digits) for v in r) for r in expected)
