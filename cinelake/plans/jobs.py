@@ -8,6 +8,8 @@ those as arguments for other uses.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.operators import analysis as A
@@ -17,7 +19,9 @@ from cinelake.operators import enrich as E
 from cinelake.operators import ingest as I
 from cinelake.operators.genres import load_genres as _load_genres
 from cinelake.plans import standins as S
+from cinelake.plans.refresh import Sources, backfill, refresh_month
 from cinelake.sources.tables import Tables
+from cinelake.sources.warehouse import Warehouse, run_warehouse
 
 # The dashboard selection of the standard report: 2019 to 2024, three genres,
 # no titles.
@@ -281,3 +285,31 @@ def partition_from_filename(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_month_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw monthly files listed after the feed cursor."""
     return I.files_after_cursor(Tables(spark, tables_dir).landing_files, FEED_CURSOR)
+
+
+# --- refresh pipelines ------------------------------------------------------------
+
+# The month the standard monthly refresh reloads.
+REFRESH_MONTH = dt.date(2026, 11, 1)
+
+
+def _seeded_warehouse(spark: SparkSession, tables_dir: str, label: str) -> tuple[Warehouse, Sources]:
+    """A new warehouse holding the folder's stored film table, and the folder's logs."""
+    t = Tables(spark, tables_dir)
+    wh = run_warehouse(spark, label)
+    wh.import_film_table(t.movie_history)
+    return wh, Sources(t.raw_pages, t.revenue_responses, t.genre_payloads)
+
+
+def monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the standard month end to end in a new warehouse; returns the refreshed film table."""
+    wh, src = _seeded_warehouse(spark, tables_dir, "monthly-refresh")
+    refresh_month(wh, src, REFRESH_MONTH)
+    return wh.film_table()
+
+
+def backfill_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh every month in a new warehouse; returns the rebuilt genre-year statistics."""
+    wh, src = _seeded_warehouse(spark, tables_dir, "backfill-refresh")
+    backfill(wh, src)
+    return wh.read("genre_year_statistics")

@@ -1,16 +1,19 @@
 """Reference SQL (DuckDB) for the jobs in :mod:`cinelake.plans.jobs`.
 
 Each constant computes one job's result directly over views named after the
-input tables (``movie_history``, ``genre_payloads``, ``orders``, ``lineitem``,
-``nation``). The test suite runs them to check the Spark plans.
+input tables (``movie_history``, ``raw_pages``, ``revenue_responses``,
+``genre_payloads``, ``orders``, ``lineitem``, ``nation``). The test suite runs them to check the Spark plans.
 """
 
 from __future__ import annotations
 
+from cinelake.operators import enrich as E
+from cinelake.operators import ingest as I
 from cinelake.operators.analysis import (
     GENRE_YEAR_STATISTICS_FROM_ANALYSIS_SQL,
     MOVIES_ANALYSIS_SQL,
     TITLE_ANALYSIS_FROM_ANALYSIS_SQL,
+    movies_analysis_sql,
 )
 from cinelake.plans.standins import STANDIN_ANALYSIS_SQL
 
@@ -184,3 +187,43 @@ STANDIN_MOVIE_TITLE_ANALYSIS_SQL = f"""
 WITH movies_analysis AS ({STANDIN_ANALYSIS_SQL})
 {TITLE_ANALYSIS_FROM_ANALYSIS_SQL}
 """
+
+# The refresh jobs: the film table after refreshing 2026-11 (monthly), and the
+# statistics after reloading every month with a complete run and enriching all
+# months (backfill).
+_LOOKUP_UPDATES = f"""
+outcomes AS ({E.REVENUE_LOOKUP_OUTCOMES_SQL}),
+updates AS (
+    SELECT o.movie_id AS id, o.request_month AS partition_month, o.revenue
+    FROM outcomes o SEMI JOIN keys k ON o.movie_id = k.id AND o.request_month = k.partition_month
+    WHERE o.outcome = 'found'
+)
+"""
+
+
+def _enriched(source: str) -> str:
+    return f"""
+SELECT s.id, s.title, s.original_title, s.original_language, s.overview, s.release_date, s.genre_ids,
+       s.popularity, s.vote_average, s.vote_count, s.adult, s.backdrop_path, s.poster_path, s.video,
+       s.partition_month, CASE WHEN u.id IS NOT NULL THEN u.revenue ELSE s.revenue END AS revenue
+FROM {source} s LEFT JOIN updates u ON s.id = u.id AND s.partition_month = u.partition_month
+"""
+
+
+MONTHLY_REFRESH_SQL = f"""
+WITH fresh AS (SELECT * FROM ({I.NORMALIZED_RECORDS_SQL}) WHERE partition_month = DATE '2026-11-01'),
+keys AS (SELECT DISTINCT id, partition_month FROM fresh WHERE id IS NOT NULL),
+{_LOOKUP_UPDATES}
+SELECT * FROM movie_history WHERE partition_month <> DATE '2026-11-01'
+UNION ALL
+{_enriched('fresh')}
+"""
+
+BACKFILL_REFRESH_SQL = f"""
+WITH loaded AS ({I.LOAD_MONTH_PARTITIONS_SQL}),
+keys AS (SELECT DISTINCT id, partition_month FROM loaded WHERE revenue IS NULL AND id IS NOT NULL),
+{_LOOKUP_UPDATES},
+refreshed AS ({_enriched('loaded')}),
+movies_analysis AS ({movies_analysis_sql('refreshed')})
+{GENRE_YEAR_STATISTICS_FROM_ANALYSIS_SQL}
+"""
