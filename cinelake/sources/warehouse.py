@@ -122,13 +122,13 @@ class Warehouse:
                 _month_dir(self.path(FILM), "partition_month", month)
             )
 
-    def replace_partitions(self, name: str, df: DataFrame, column: str) -> None:
-        """Replace the ``column`` partitions of table ``name`` present in ``df``."""
+    def replace_partitions(self, name: str, df: DataFrame, *columns: str) -> None:
+        """Replace the partitions (by ``columns``) of table ``name`` that ``df`` holds rows for."""
         (
-            df.repartition(column)
+            df.repartition(*columns)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
+            .partitionBy(*columns)
             .parquet(self.path(name))
         )
 
