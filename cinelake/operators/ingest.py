@@ -61,7 +61,7 @@ def page_fields(raw_pages: DataFrame) -> DataFrame:
     return out.dropDuplicates(["fetch_id"])
 
 
-def _page_meta(raw_pages: DataFrame) -> DataFrame:
+def page_index(raw_pages: DataFrame) -> DataFrame:
     """One row per (run, page): the page's chosen fetch, status and page-1 ``total_pages``.
 
     When a page was fetched more than once in a run, the latest fetch (then the
@@ -86,9 +86,12 @@ def _page_meta(raw_pages: DataFrame) -> DataFrame:
     )
 
 
-def fetch_runs(raw_pages: DataFrame) -> DataFrame:
-    """One row per run: month, page-1 fetch time, ``total_pages`` and whether it is complete."""
-    pages = _page_meta(raw_pages)
+def fetch_runs(raw_pages: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+    """One row per run: month, page-1 fetch time, ``total_pages`` and whether it is complete.
+
+    ``pages`` is the log's :func:`page_index`, when the caller already has it.
+    """
+    pages = page_index(raw_pages) if pages is None else pages
     runs = pages.groupBy("run_id").agg(
         F.max("request_month").alias("request_month"),
         F.bool_and("page_ok").alias("all_ok"),
@@ -112,9 +115,9 @@ def fetch_runs(raw_pages: DataFrame) -> DataFrame:
     return out.select("run_id", "request_month", "started_at", "total_pages", "complete")
 
 
-def latest_complete_runs(raw_pages: DataFrame) -> DataFrame:
+def latest_complete_runs(raw_pages: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Per month, its latest complete run: ``request_month, run_id, started_at, total_pages``."""
-    complete = fetch_runs(raw_pages).where(F.col("complete"))
+    complete = fetch_runs(raw_pages, pages).where(F.col("complete"))
     best = complete.groupBy("request_month").agg(
         F.max(F.struct("started_at", "run_id", "total_pages")).alias("_best")
     )
@@ -126,18 +129,23 @@ def latest_complete_runs(raw_pages: DataFrame) -> DataFrame:
     )
 
 
-def month_records(raw_pages: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+def month_records(
+    raw_pages: DataFrame, runs: DataFrame | None = None, pages: DataFrame | None = None
+) -> DataFrame:
     """Records of each month's chosen run: ``request_month, run_id, page, position, record``.
 
-    ``runs`` defaults to :func:`latest_complete_runs`. Every element of the
+    ``runs`` defaults to :func:`latest_complete_runs` and ``pages`` to the
+    log's :func:`page_index`. Every element of the
     ``results`` arrays of pages ``1..T`` gives a row, a record shown on two pages
     gives two, and ``record`` is the element as compact JSON text with every
     field kept. The page list is joined to the log by fetch id, broadcast when
     its measured size allows, so only loaded pages' bodies are read on.
     """
+    if pages is None:
+        pages = page_index(raw_pages)
     if runs is None:
-        runs = latest_complete_runs(raw_pages)
-    pages = _page_meta(raw_pages).join(
+        runs = latest_complete_runs(raw_pages, pages)
+    pages = pages.join(
         runs.select("run_id", F.col("total_pages").alias("_t")), "run_id"
     ).where(F.col("page").between(F.lit(1), F.col("_t")))
     chosen = broadcast_if_bounded(pages.select("fetch_id", "run_id", "request_month", "page"))

@@ -219,12 +219,16 @@ def title_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def default_view_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline figures of the dashboard's opening view."""
-    return D.default_view_kpis(_titles(spark, tables_dir), _genre_rows(spark, tables_dir))
+    analysis = _analysis(spark, tables_dir)
+    titles = D.dashboard_titles(A.title_analysis(analysis))
+    return D.default_view_kpis(titles, D.dashboard_genre_rows(analysis))
 
 
 def dashboard_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every figure of one dashboard rerun for the report selection."""
-    return D.dashboard_page(_titles(spark, tables_dir), _genre_rows(spark, tables_dir), REPORT_SELECTION)
+    analysis = _analysis(spark, tables_dir)
+    titles = D.dashboard_titles(A.title_analysis(analysis))
+    return D.dashboard_page(titles, D.dashboard_genre_rows(analysis), REPORT_SELECTION)
 
 
 # --- ingest and enrichment ------------------------------------------------------

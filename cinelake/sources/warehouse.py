@@ -47,6 +47,12 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Output-committer setting for every write: task outputs are moved into place
+# at task commit instead of one by one at job commit, which dominates the cost
+# of writing many small month folders. A failed write can leave partial
+# output; every write here is an idempotent replacement, so a rerun repairs it.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 _RAW_SCHEMA = T.StructType(
     [T.StructField("value", T.StringType()), T.StructField("request_month", T.DateType())]
 )
@@ -93,7 +99,7 @@ class Warehouse:
         (
             movies.select(*MOVIE_COLUMNS)
             .repartition("partition_month")
-            .write.mode("overwrite")
+            .write.options(**WRITE_OPTIONS).mode("overwrite")
             .partitionBy("partition_month")
             .parquet(self.path(FILM))
         )
@@ -111,7 +117,7 @@ class Warehouse:
                 rows.select(*MOVIE_COLUMNS)
                 .where(F.col("partition_month").isin(months))
                 .repartition("partition_month")
-                .write.mode("overwrite")
+                .write.options(**WRITE_OPTIONS).mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("partition_month")
                 .parquet(self.path(FILM))
@@ -126,7 +132,7 @@ class Warehouse:
         """Replace the partitions (by ``columns``) of table ``name`` that ``df`` holds rows for."""
         (
             df.repartition(*columns)
-            .write.mode("overwrite")
+            .write.options(**WRITE_OPTIONS).mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*columns)
             .parquet(self.path(name))
@@ -136,7 +142,7 @@ class Warehouse:
 
     def replace_table(self, name: str, df: DataFrame) -> DataFrame:
         """Replace table ``name`` whole and return it read back from storage."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.write.options(**WRITE_OPTIONS).mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
@@ -145,7 +151,7 @@ class Warehouse:
     def export_csv(self, name: str, ordered: DataFrame) -> str:
         """Write ``ordered`` as CSV under ``exports/name``; part files follow the sort order."""
         out = f"{self.path(EXPORTS)}/{name}"
-        ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(out)
+        ordered.write.options(**WRITE_OPTIONS).mode("overwrite").options(**CSV_OPTIONS).csv(out)
         return out
 
     # -- raw records ---------------------------------------------------------
@@ -163,7 +169,7 @@ class Warehouse:
                 records.where(F.col("request_month").isin(months))
                 .select(F.col("record").alias("value"), "request_month")
                 .repartition("request_month")
-                .write.mode("overwrite")
+                .write.options(**WRITE_OPTIONS).mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("request_month")
                 .text(self.path(RAW))

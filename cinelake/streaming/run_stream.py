@@ -31,8 +31,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cinelake.operators import analysis as A
-from cinelake.operators.ingest import latest_complete_runs
-from cinelake.plans.refresh import rebuild_results, reload_runs
+from cinelake.operators.ingest import latest_complete_runs, page_index
+from cinelake.plans.refresh import RunSelection, rebuild_results, reload_runs
 from cinelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -93,7 +93,8 @@ class RunIngest:
             PAGE_LOG, pages.withColumn("batch_id", F.lit(batch_id).cast("long")), "request_month", "batch_id"
         )
         page_log = self.wh.read(PAGE_LOG).where(F.col("request_month").isin(touched)).select(*_PAGE_COLUMNS)
-        candidates = latest_complete_runs(page_log)
+        pages_index = page_index(page_log).checkpoint(eager=True)
+        candidates = latest_complete_runs(page_log, pages_index)
         loaded = self._loaded_runs().select(
             "request_month", F.col("run_id").alias("_run"), F.col("started_at").alias("_at")
         )
@@ -112,7 +113,7 @@ class RunIngest:
         if newer.isEmpty():
             log.info("batch %d: no newer complete run", batch_id)
             return
-        report = reload_runs(self.wh, page_log, newer, self.revenue_responses)
+        report = reload_runs(self.wh, page_log, RunSelection(pages_index, newer), self.revenue_responses)
         rebuild_results(self.wh, self.genre_payloads, self.as_of)
         self.wh.replace_partitions(LOADED_RUNS, newer.select("request_month", "run_id", "started_at"), "request_month")
         log.info("batch %d: refreshed %s", batch_id, ", ".join(m.isoformat() for m in report.months))
