@@ -112,7 +112,10 @@ def fetch_runs(raw_pages: DataFrame, pages: DataFrame | None = None) -> DataFram
         & F.col("total_pages").isNotNull()
         & (F.coalesce(F.col("pages_present"), F.lit(0)) == F.col("total_pages")),
     )
-    return out.select("run_id", "request_month", "started_at", "total_pages", "complete")
+    return out.select(
+        "run_id", "request_month", "started_at", "total_pages",
+        F.coalesce(F.col("pages_present"), F.lit(0)).alias("pages_present"), "complete",
+    )
 
 
 def latest_complete_runs(raw_pages: DataFrame, pages: DataFrame | None = None) -> DataFrame:
@@ -129,6 +132,17 @@ def latest_complete_runs(raw_pages: DataFrame, pages: DataFrame | None = None) -
     )
 
 
+def run_status(raw_pages: DataFrame) -> DataFrame:
+    """Every fetch run with its completeness and whether it is its month's chosen run."""
+    pages = page_index(raw_pages)
+    runs = fetch_runs(raw_pages, pages)
+    chosen = latest_complete_runs(raw_pages, pages).select("run_id", F.lit(True).alias("_chosen"))
+    return runs.join(chosen, "run_id", "left").select(
+        "run_id", "request_month", "started_at", "total_pages", "pages_present", "complete",
+        F.coalesce(F.col("_chosen"), F.lit(False)).alias("chosen"),
+    )
+
+
 def month_records(
     raw_pages: DataFrame, runs: DataFrame | None = None, pages: DataFrame | None = None
 ) -> DataFrame:
@@ -317,6 +331,27 @@ UNION ALL
 {NORMALIZED_RECORDS_SQL}
 """
 
+RUN_STATUS_SQL = f"""
+WITH runs AS (
+    SELECT r.run_id, r.request_month, r.started_at, r.total_pages,
+           CAST((SELECT count(DISTINCT p.page) FROM raw_pages p
+                 WHERE p.run_id = r.run_id AND p.page BETWEEN 1 AND r.total_pages) AS BIGINT) AS pages_present,
+           r.all_ok
+    FROM (
+        SELECT run_id, max(request_month) AS request_month, bool_and(status = 200) AS all_ok,
+               max(CASE WHEN page = 1 AND status = 200
+                        THEN coalesce(TRY_CAST(json_extract(body, '$.total_pages') AS INTEGER), 1) END) AS total_pages,
+               max(CASE WHEN page = 1 THEN fetched_at END) AS started_at
+        FROM raw_pages GROUP BY run_id
+    ) r
+)
+SELECT run_id, request_month, started_at, total_pages, pages_present,
+       coalesce(all_ok AND started_at IS NOT NULL AND total_pages IS NOT NULL AND pages_present = total_pages, false)
+           AS complete,
+       run_id IN (SELECT run_id FROM ({LATEST_COMPLETE_RUNS_SQL})) AS chosen
+FROM runs
+"""
+
 MONTH_RANGES_SQL = """
 SELECT partition_month,
        strftime(date_trunc('month', partition_month), '%Y-%m-%d') AS range_start,

@@ -258,6 +258,16 @@ def revenue_lookup_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.lookup_outcomes(Tables(spark, tables_dir).revenue_responses)
 
 
+def fetch_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fetch run with its completeness and whether its month loads from it."""
+    return I.run_status(Tables(spark, tables_dir).raw_pages)
+
+
+def revenue_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored month: how much revenue is known, zero or still to look up."""
+    return E.revenue_coverage(Tables(spark, tables_dir).movie_history)
+
+
 def missing_revenue_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Film-months whose revenue is still unknown."""
     return E.missing_revenue_keys(Tables(spark, tables_dir).movie_history)
