@@ -13,6 +13,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+# Python workers import the package too (remote fetchers run in mapInPandas).
+_REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [_REPO, os.environ.get("PYTHONPATH", "")] if p)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
