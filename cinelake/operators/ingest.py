@@ -177,26 +177,31 @@ def month_records(
     )
 
 
-def normalize_records(records: DataFrame, month_col: str = "request_month") -> DataFrame:
-    """Film rows from raw records, stamped with their month and a NULL revenue.
+def normalize_parsed(parsed: DataFrame, record_col: str = "_r", month_col: str = "partition_month") -> DataFrame:
+    """Film rows from parsed records (a struct column of :data:`RAW_RECORD` fields).
 
     Absent or null fields give NULL; text is kept exactly. An empty or missing
     ``release_date`` gives NULL and any other value must be a ``yyyy-MM-dd``
-    date, or the load fails. A missing ``genre_ids`` gives ``[]``.
+    date, or the load fails. A missing ``genre_ids`` gives ``[]``. Revenue is
+    NULL: it is looked up later.
     """
-    r = F.from_json("record", RAW_RECORD)
-    parsed = records.select(r.alias("_r"), F.col(month_col).alias("partition_month"))
     cols = []
     for field in RAW_RECORD.fields:
-        c = F.col(f"_r.{field.name}")
+        c = F.col(f"{record_col}.{field.name}")
         if field.name == "release_date":
             c = parse_iso_date_strict(c)
         elif field.name == "genre_ids":
             c = F.coalesce(c, F.array().cast(field.dataType))
         cols.append(c.alias(field.name))
-    return parsed.select(*cols, "partition_month", F.lit(None).cast("long").alias("revenue")).select(
-        *MOVIE_COLUMNS
-    )
+    return parsed.select(
+        *cols, F.col(month_col).alias("partition_month"), F.lit(None).cast("long").alias("revenue")
+    ).select(*MOVIE_COLUMNS)
+
+
+def normalize_records(records: DataFrame, month_col: str = "request_month") -> DataFrame:
+    """Film rows from raw records held as JSON text (``record``), stamped with their month."""
+    parsed = records.select(F.from_json("record", RAW_RECORD).alias("_r"), F.col(month_col).alias("partition_month"))
+    return normalize_parsed(parsed)
 
 
 def reloaded_months(raw_pages: DataFrame) -> DataFrame:
