@@ -30,6 +30,7 @@ from cinelake.schemas import MOVIE, MOVIE_COLUMNS
 from cinelake.session import hadoop_delete_own, hadoop_path_exists, shared_work_dir
 
 FILM = "movie"
+FILM_IMPORT = "film_import"
 RAW = "raw"
 EXPORTS = "exports"
 STAGING = "_staging"
@@ -93,7 +94,11 @@ class Warehouse:
         return self.film_table().where(F.col("partition_month").isin(list(months)))
 
     def import_film_table(self, movies: DataFrame) -> None:
-        """Create the film table from ``movies``, adding the revenue column when absent."""
+        """Create the film table from ``movies``, adding the revenue column when absent.
+
+        Records a new import id, so tables derived from an earlier import are
+        rebuilt whole rather than month by month.
+        """
         if "revenue" not in movies.columns:
             movies = movies.withColumn("revenue", F.lit(None).cast("long"))
         (
@@ -103,29 +108,52 @@ class Warehouse:
             .partitionBy("partition_month")
             .parquet(self.path(FILM))
         )
-
-    def replace_months(self, rows: DataFrame, months: Iterable[dt.date], empty: Iterable[dt.date] = ()) -> None:
-        """Replace whole months of the film table.
+        self.write_marker(FILM_IMPORT, uuid.uuid4().hex)
+
+    # -- markers -------------------------------------------------------------
+
+    def write_marker(self, name: str, value: str) -> None:
+        """Store one small text value under ``state/``."""
+        self.spark.createDataFrame([(value,)], "value string").write.options(**WRITE_OPTIONS).mode(
+            "overwrite"
+        ).parquet(self.path(f"state/{name}"))
+
+    def read_marker(self, name: str) -> str | None:
+        if not self.exists(f"state/{name}"):
+            return None
+        row = self.spark.read.parquet(self.path(f"state/{name}")).first()
+        return None if row is None else row["value"]
+
+    def replace_months(
+        self,
+        rows: DataFrame,
+        months: Iterable[dt.date],
+        empty: Iterable[dt.date] = (),
+        table: str = FILM,
+        schema: T.StructType = MOVIE,
+    ) -> None:
+        """Replace whole months of a month-partitioned table (the film table by default).
 
         ``rows`` holds the new rows of ``months``; every month in ``empty`` is
         cleared. Rows must not be read from the months being replaced (stage
         them first), because an overwrite of a path being read loses data.
         """
         months = list(months)
+        columns = [f.name for f in schema.fields]
         if months:
             (
-                rows.select(*MOVIE_COLUMNS)
+                rows.select(*columns)
                 .where(F.col("partition_month").isin(months))
                 .repartition("partition_month")
                 .write.options(**WRITE_OPTIONS).mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("partition_month")
-                .parquet(self.path(FILM))
+                .parquet(self.path(table))
             )
-        data_schema = T.StructType([f for f in MOVIE.fields if f.name != "partition_month"])
+        data_schema = T.StructType([f for f in schema.fields if f.name != "partition_month"])
         for month in empty:
-            self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(
-                _month_dir(self.path(FILM), "partition_month", month)
+            self.spark.createDataFrame([], data_schema).write.options(**WRITE_OPTIONS).mode("overwrite").parquet(
+                _month_dir(self.path(table), "partition_month", month)
             )
 
     def replace_partitions(self, name: str, df: DataFrame, *columns: str) -> None:

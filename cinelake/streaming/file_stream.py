@@ -83,7 +83,7 @@ class RawFileIngest:
         filled = [m for m in months if counts.get(m, 0) > 0]
         empty = [m for m in months if counts.get(m, 0) == 0]
         replace_enriched_months(self.wh, fresh, filled, empty, self.revenue_responses)
-        rebuild_results(self.wh, self.genre_payloads, self.as_of)
+        rebuild_results(self.wh, self.genre_payloads, self.as_of, months)
         log.info("batch %d: refreshed %s", batch_id, ", ".join(m.isoformat() for m in months))
 
 
