@@ -34,12 +34,17 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
     # so the partition ids seen by both branches below are the same.
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_mono", F.monotonically_increasing_id()
-    )
     # monotonically_increasing_id puts the partition id in the upper 31 bits and
-    # the row's index within the partition in the lower 33 bits.
-    tagged = tagged.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
+    # the row's index within the partition in the lower 33 bits. The tagged rows
+    # are checkpointed: the counts and the positions below must see the very
+    # same range split, which a second evaluation (a fresh sample of the range
+    # bounds) would not guarantee.
+    tagged = (
+        ranged.withColumn("_part", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id())
+        .withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
+        .checkpoint(eager=True)
+    )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
