@@ -143,32 +143,35 @@ def run_status(raw_pages: DataFrame) -> DataFrame:
     )
 
 
-def month_records(
-    raw_pages: DataFrame, runs: DataFrame | None = None, pages: DataFrame | None = None
-) -> DataFrame:
-    """Records of each month's chosen run: ``request_month, run_id, page, position, record``.
+def _chosen_bodies(raw_pages: DataFrame, runs: DataFrame | None, pages: DataFrame | None) -> DataFrame:
+    """Bodies of pages ``1..T`` of the chosen runs: ``request_month, run_id, page, body``.
 
-    ``runs`` defaults to :func:`latest_complete_runs` and ``pages`` to the
-    log's :func:`page_index`. Every element of the
-    ``results`` arrays of pages ``1..T`` gives a row, a record shown on two pages
-    gives two, and ``record`` is the element as compact JSON text with every
-    field kept. The page list is joined to the log by fetch id, broadcast when
-    its measured size allows, so only loaded pages' bodies are read on.
+    The page list is joined to the log by fetch id, broadcast when its measured
+    size allows, so only the chosen pages' bodies are read on; logged copies
+    of one fetch collapse to one body.
     """
     if pages is None:
         pages = page_index(raw_pages)
     if runs is None:
         runs = latest_complete_runs(raw_pages, pages)
-    pages = pages.join(
-        runs.select("run_id", F.col("total_pages").alias("_t")), "run_id"
-    ).where(F.col("page").between(F.lit(1), F.col("_t")))
-    chosen = broadcast_if_bounded(pages.select("fetch_id", "run_id", "request_month", "page"))
-    bodies = (
-        raw_pages.select("fetch_id", "body")
-        .join(chosen, "fetch_id")
-        .dropDuplicates(["fetch_id"])
+    chosen = pages.join(runs.select("run_id", F.col("total_pages").alias("_t")), "run_id").where(
+        F.col("page").between(F.lit(1), F.col("_t"))
     )
-    exploded = bodies.select(
+    listed = broadcast_if_bounded(chosen.select("fetch_id", "run_id", "request_month", "page"))
+    return raw_pages.select("fetch_id", "body").join(listed, "fetch_id").dropDuplicates(["fetch_id"])
+
+
+def month_records(
+    raw_pages: DataFrame, runs: DataFrame | None = None, pages: DataFrame | None = None
+) -> DataFrame:
+    """Records of each month's chosen run: ``request_month, run_id, page, position, record``.
+
+    ``runs`` defaults to :func:`latest_complete_runs` and ``pages`` to the
+    log's :func:`page_index`. Every element of the ``results`` arrays of pages
+    ``1..T`` gives a row, a record shown on two pages gives two, and ``record``
+    is the element as compact JSON text with every field kept.
+    """
+    exploded = _chosen_bodies(raw_pages, runs, pages).select(
         "request_month", "run_id", "page",
         F.posexplode(F.from_json("body", DISCOVER_PAGE).getField("results")).alias("_pos", "record"),
     )
@@ -177,6 +180,20 @@ def month_records(
     )
 
 
+def month_record_counts(
+    raw_pages: DataFrame, runs: DataFrame | None = None, pages: DataFrame | None = None
+) -> DataFrame:
+    """Number of records per month of the chosen runs (months without records are absent)."""
+    sizes = _chosen_bodies(raw_pages, runs, pages).select(
+        "request_month", F.size(F.from_json("body", DISCOVER_PAGE).getField("results")).alias("_n")
+    )
+    return (
+        sizes.where(F.col("_n") > 0)
+        .groupBy("request_month")
+        .agg(F.sum("_n").cast("long").alias("records"))
+    )
+
+
 def normalize_parsed(parsed: DataFrame, record_col: str = "_r", month_col: str = "partition_month") -> DataFrame:
     """Film rows from parsed records (a struct column of :data:`RAW_RECORD` fields).
 
