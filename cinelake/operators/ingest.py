@@ -54,7 +54,9 @@ def page_fields(raw_pages: DataFrame) -> DataFrame:
         "fetch_id", "run_id", "request_month", "page", "status", "fetched_at",
         F.when(ok, F.coalesce(F.col("_p.total_pages"), F.lit(1))).alias("total_pages"),
         F.when(ok, F.col("_p.total_results")).alias("total_results"),
-        F.when(ok, F.coalesce(F.size(F.col("_p.results")), F.lit(0))).alias("n_results"),
+        F.when(ok, F.when(F.col("_p.results").isNull(), F.lit(0)).otherwise(F.size(F.col("_p.results")))).alias(
+            "n_results"
+        ),
         "error_message",
     )
     # Copies of one fetch are identical, so any survivor will do.
@@ -185,7 +187,8 @@ def month_record_counts(
 ) -> DataFrame:
     """Number of records per month of the chosen runs (months without records are absent)."""
     sizes = _chosen_bodies(raw_pages, runs, pages).select(
-        "request_month", F.size(F.from_json("body", DISCOVER_PAGE).getField("results")).alias("_n")
+        "request_month",
+        F.coalesce(F.size(F.from_json("body", DISCOVER_PAGE).getField("results")), F.lit(0)).alias("_n"),
     )
     return (
         sizes.where(F.col("_n") > 0)

@@ -127,3 +127,15 @@ def test_load_replaces_whole_months(spark, log):
     assert got == sorted(
         [(A, 1, None), (A, 2, None), (A, 2, None), (B, 5, None), (C, 200, 7), (dt.date(2025, 1, 1), 400, None)]
     )
+
+
+def test_page_fields_count_null_results_as_zero_in_any_ansi_mode(spark):
+    rows = [(1, 1, A, 1, 200, _t(1), json.dumps({"page": 1, "results": None, "total_pages": 1}))]
+    log = spark.createDataFrame(rows, PAGE_ROW)
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            assert page_fields(log).first()["n_results"] == 0
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
