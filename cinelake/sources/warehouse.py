@@ -10,7 +10,10 @@ Layout under ``root``::
     _staging/<run>/                     intermediate copies of one run
 
 Months are replaced with dynamic partition overwrite, which rewrites only the
-months present in the written rows. A month reloaded with no rows is replaced
+months present in the written rows. Partitioned writes carry a ``rebalance``
+hint on the month: adaptive execution groups small months into few files and
+splits a month holding a large share of the rows over several tasks, instead
+of funnelling each month through one task. A month reloaded with no rows is replaced
 by writing an empty dataset into its folder, because a dynamic overwrite of
 zero rows would leave the old rows in place. There is one writer per warehouse;
 reruns are idempotent.
@@ -103,7 +106,7 @@ class Warehouse:
             movies = movies.withColumn("revenue", F.lit(None).cast("long"))
         (
             movies.select(*MOVIE_COLUMNS)
-            .repartition("partition_month")
+            .hint("rebalance", "partition_month")
             .write.options(**WRITE_OPTIONS).mode("overwrite")
             .partitionBy("partition_month")
             .parquet(self.path(FILM))
@@ -144,7 +147,7 @@ class Warehouse:
             (
                 rows.select(*columns)
                 .where(F.col("partition_month").isin(months))
-                .repartition("partition_month")
+                .hint("rebalance", "partition_month")
                 .write.options(**WRITE_OPTIONS).mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("partition_month")
@@ -159,7 +162,7 @@ class Warehouse:
     def replace_partitions(self, name: str, df: DataFrame, *columns: str) -> None:
         """Replace the partitions (by ``columns``) of table ``name`` that ``df`` holds rows for."""
         (
-            df.repartition(*columns)
+            df.hint("rebalance", *columns)
             .write.options(**WRITE_OPTIONS).mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*columns)
@@ -196,7 +199,7 @@ class Warehouse:
             (
                 records.where(F.col("request_month").isin(months))
                 .select(F.col("record").alias("value"), "request_month")
-                .repartition("request_month")
+                .hint("rebalance", "request_month")
                 .write.options(**WRITE_OPTIONS).mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("request_month")
