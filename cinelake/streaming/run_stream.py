@@ -113,7 +113,7 @@ class RunIngest:
         if newer.isEmpty():
             log.info("batch %d: no newer complete run", batch_id)
             return
-        report = reload_runs(self.wh, page_log, RunSelection(pages_index, newer), self.revenue_responses)
+        report = reload_runs(self.wh, RunSelection(page_log, pages_index, newer), self.revenue_responses)
         rebuild_results(self.wh, self.genre_payloads, self.as_of, list(report.months))
         self.wh.replace_partitions(LOADED_RUNS, newer.select("request_month", "run_id", "started_at"), "request_month")
         log.info("batch %d: refreshed %s", batch_id, ", ".join(m.isoformat() for m in report.months))
