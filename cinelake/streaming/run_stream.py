@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinelake.operators import analysis as A
 from cinelake.operators.ingest import latest_complete_runs, page_index
-from cinelake.plans.refresh import RunSelection, rebuild_results, reload_runs
+from cinelake.plans.refresh import CHOSEN_RUNS_SCHEMA, RunSelection, rebuild_results, reload_runs
 from cinelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -108,11 +108,13 @@ class RunIngest:
                 )
             )
             .select("request_month", "run_id", "started_at", "total_pages")
-            .checkpoint(eager=True)
+            .collect()
         )
-        if newer.isEmpty():
+        if not newer:
             log.info("batch %d: no newer complete run", batch_id)
             return
+        # One row per month: a small control table.
+        newer = self.wh.spark.createDataFrame(newer, CHOSEN_RUNS_SCHEMA)
         report = reload_runs(self.wh, RunSelection(page_log, pages_index, newer), self.revenue_responses)
         rebuild_results(self.wh, self.genre_payloads, self.as_of, list(report.months))
         self.wh.replace_partitions(LOADED_RUNS, newer.select("request_month", "run_id", "started_at"), "request_month")
