@@ -10,7 +10,7 @@ from cinelake.operators.ingest import (
     FETCH_MONTH_FILES_SQL,
     LATEST_COMPLETE_RUNS_SQL,
     latest_complete_runs,
-    month_records,
+    month_record_ids,
 )
 
 
@@ -23,12 +23,13 @@ def load_audit_counts(raw_pages: DataFrame, responses: DataFrame) -> DataFrame:
     ``found``. A month reloaded empty reports zeros.
     """
     runs = latest_complete_runs(raw_pages)
-    records = month_records(raw_pages, runs).select(
-        "request_month", F.from_json("record", "id int").getField("id").alias("id")
-    )
+    records = month_record_ids(raw_pages, runs)
     retrieved = records.groupBy("request_month").agg(F.count(F.lit(1)).alias("records_retrieved"))
+    # Only lookups of the reloaded months matter; the month list is bounded by the calendar.
+    months = runs.select("request_month")
+    relevant = responses.join(F.broadcast(months), "request_month", "left_semi")
     found = (
-        lookup_outcomes(responses)
+        lookup_outcomes(relevant)
         .where(F.col("outcome") == "found")
         .select("request_month", F.col("movie_id").alias("id"), F.lit(1).alias("_found"))
     )
@@ -38,7 +39,6 @@ def load_audit_counts(raw_pages: DataFrame, responses: DataFrame) -> DataFrame:
         .groupBy("request_month")
         .agg(F.count(F.lit(1)).alias("keys_to_fetch"), F.count("_found").alias("lookups_found"))
     )
-    months = runs.select("request_month")
     out = months.join(retrieved, "request_month", "left").join(looked_up, "request_month", "left")
     return out.select(
         F.col("request_month").alias("partition_month"),

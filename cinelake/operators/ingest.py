@@ -182,6 +182,20 @@ def month_records(
     )
 
 
+def month_record_ids(
+    raw_pages: DataFrame, runs: DataFrame | None = None, pages: DataFrame | None = None
+) -> DataFrame:
+    """``request_month, id`` for every record of each month's chosen run, repeats kept.
+
+    Only the ids are parsed from the page bodies, not whole records.
+    """
+    ids = _chosen_bodies(raw_pages, runs, pages).select(
+        "request_month",
+        F.explode(F.from_json("body", "results array<struct<id:int>>").getField("results")).alias("_r"),
+    )
+    return ids.select("request_month", F.col("_r.id").alias("id"))
+
+
 def month_record_counts(
     raw_pages: DataFrame, runs: DataFrame | None = None, pages: DataFrame | None = None
 ) -> DataFrame:
