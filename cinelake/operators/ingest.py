@@ -17,7 +17,9 @@ pages that are actually loaded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.dates import (
@@ -274,6 +276,26 @@ def month_ranges(movies: DataFrame, raw_pages: DataFrame) -> DataFrame:
     )
 
 
+def month_sequence(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
+    """Every month from ``start``'s month to ``end``'s month, with its date range and raw file name.
+
+    Columns as :func:`month_ranges`; the months are generated by ``sequence``
+    over month intervals, so leap years and month lengths come from the
+    calendar.
+    """
+    first = dt.date(start.year, start.month, 1)
+    last = dt.date(end.year, end.month, 1)
+    months = spark.range(1).select(
+        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("partition_month")
+    )
+    return months.select(
+        "partition_month",
+        month_range_start("partition_month").alias("range_start"),
+        month_range_end("partition_month").alias("range_end"),
+        raw_file_name("partition_month").alias("file_name"),
+    )
+
+
 def raw_month_files(listing: DataFrame) -> DataFrame:
     """Raw monthly files of a folder listing and the month each holds; other files are ignored."""
     return listing.where(is_raw_file_name("file_name")).select(

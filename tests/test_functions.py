@@ -100,3 +100,17 @@ def test_strict_dates(spark):
         df = spark.createDataFrame([(bad,)], "d string")
         with pytest.raises(Exception, match="invalid release_date"):
             df.select(parse_iso_date_strict("d")).collect()
+
+
+def test_month_sequence_spans_the_calendar(spark):
+    from cinelake.operators.ingest import month_sequence
+
+    rows = month_sequence(spark, dt.date(2023, 11, 15), dt.date(2024, 3, 2)).collect()
+    assert [(r["partition_month"], r["range_end"]) for r in rows] == [
+        (dt.date(2023, 11, 1), "2023-11-30"),
+        (dt.date(2023, 12, 1), "2023-12-31"),
+        (dt.date(2024, 1, 1), "2024-01-31"),
+        (dt.date(2024, 2, 1), "2024-02-29"),
+        (dt.date(2024, 3, 1), "2024-03-31"),
+    ]
+    assert rows[3]["file_name"] == "movies_2024-02-01_2024-02-29.json"
