@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelake.session import materialize
+
 # Largest dimension (in rows) that is broadcast to every task. A genre list is a
 # few dozen rows; the bound protects executors if a dimension ever grows.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -39,11 +41,10 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
     # are checkpointed: the counts and the positions below must see the very
     # same range split, which a second evaluation (a fresh sample of the range
     # bounds) would not guarantee.
-    tagged = (
+    tagged = materialize(
         ranged.withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
         .withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
-        .checkpoint(eager=True)
     )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(

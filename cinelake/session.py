@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_work_dir(spark: SparkSession) -> str:
@@ -45,3 +45,9 @@ def hadoop_delete_own(spark: SparkSession, path: str) -> None:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(p, True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` now, in the session's shared checkpoint folder, cutting its lineage."""
+    shared_work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.dates import month_range_end, month_range_start
 from cinelake.schemas import DISCOVER_PAGE
+from cinelake.session import materialize
 
 Transport = Callable[[str, dict], tuple[int, dict, str]]
 
@@ -121,7 +122,7 @@ def fetch_discover_pages(
             rows = list(_pool_map(one, list(pdf.itertuples(index=False)), threads_per_task))
             yield pd.DataFrame(rows, columns=["fetch_id", "run_id", "request_month", "page", "status", "fetched_at", "body"])
 
-    first = _spread(requests, concurrency, threads_per_task).mapInPandas(run_pages, PAGE_LOG_SCHEMA).checkpoint(eager=True)
+    first = materialize(_spread(requests, concurrency, threads_per_task).mapInPandas(run_pages, PAGE_LOG_SCHEMA))
     total = F.coalesce(F.from_json("body", DISCOVER_PAGE).getField("total_pages"), F.lit(1))
     more = (
         first.where((F.col("status") == 200) & (total > 1))
@@ -133,7 +134,7 @@ def fetch_discover_pages(
             "page",
         )
     )
-    rest = _spread(more, concurrency, threads_per_task).mapInPandas(run_pages, PAGE_LOG_SCHEMA).checkpoint(eager=True)
+    rest = materialize(_spread(more, concurrency, threads_per_task).mapInPandas(run_pages, PAGE_LOG_SCHEMA))
     return first.unionByName(rest)
 
 
@@ -177,7 +178,7 @@ def fetch_revenue_lookups(
                 columns=["response_id", "movie_id", "request_month", "attempt", "status", "retry_after", "requested_at", "body"],
             )
 
-    return _spread(work, concurrency, threads_per_task).mapInPandas(lookups, LOOKUP_LOG_SCHEMA).checkpoint(eager=True)
+    return materialize(_spread(work, concurrency, threads_per_task).mapInPandas(lookups, LOOKUP_LOG_SCHEMA))
 
 
 def fetch_genre_payload(spark: SparkSession, transport: Transport) -> DataFrame:
@@ -192,4 +193,4 @@ def fetch_genre_payload(spark: SparkSession, transport: Transport) -> DataFrame:
             yield pd.DataFrame([(_id64("genres", at.isoformat()), at, status, body)],
                                columns=["payload_id", "fetched_at", "status", "body"])
 
-    return spark.range(1, numPartitions=1).mapInPandas(one, GENRE_LOG_SCHEMA).checkpoint(eager=True)
+    return materialize(spark.range(1, numPartitions=1).mapInPandas(one, GENRE_LOG_SCHEMA))

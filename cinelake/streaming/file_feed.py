@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.ingest import files_after_cursor
+from cinelake.session import materialize
 from cinelake.sources.warehouse import Warehouse
 
 CURSOR_TABLE = "state/file_feed_cursor"
@@ -28,7 +29,7 @@ def read_cursor(wh: Warehouse) -> str | None:
 
 def poll_new_files(wh: Warehouse, listing: DataFrame) -> DataFrame | None:
     """New raw monthly files after the stored cursor, advancing the cursor; ``None`` when none."""
-    new = files_after_cursor(listing, read_cursor(wh)).checkpoint(eager=True)
+    new = materialize(files_after_cursor(listing, read_cursor(wh)))
     if new.isEmpty():
         return None
     greatest = new.agg(F.max("file_name").alias("cursor"))

@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cinelake.operators import analysis as A
 from cinelake.operators.ingest import latest_complete_runs, page_index
 from cinelake.plans.refresh import CHOSEN_RUNS_SCHEMA, RunSelection, rebuild_results, reload_runs
+from cinelake.session import materialize
 from cinelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -93,7 +94,7 @@ class RunIngest:
             PAGE_LOG, pages.withColumn("batch_id", F.lit(batch_id).cast("long")), "request_month", "batch_id"
         )
         page_log = self.wh.read(PAGE_LOG).where(F.col("request_month").isin(touched)).select(*_PAGE_COLUMNS)
-        pages_index = page_index(page_log).checkpoint(eager=True)
+        pages_index = materialize(page_index(page_log))
         candidates = latest_complete_runs(page_log, pages_index)
         loaded = self._loaded_runs().select(
             "request_month", F.col("run_id").alias("_run"), F.col("started_at").alias("_at")
