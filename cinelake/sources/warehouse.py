@@ -72,6 +72,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Markers this process wrote or read; a warehouse has a single writer.
+        self._markers: dict[str, str | None] = {}
 
     # -- paths ---------------------------------------------------------------
 
@@ -120,12 +122,16 @@ class Warehouse:
         self.spark.createDataFrame([(value,)], "value string").write.options(**WRITE_OPTIONS).mode(
             "overwrite"
         ).parquet(self.path(f"state/{name}"))
+        self._markers[name] = value
 
     def read_marker(self, name: str) -> str | None:
-        if not self.exists(f"state/{name}"):
-            return None
-        row = self.spark.read.parquet(self.path(f"state/{name}")).first()
-        return None if row is None else row["value"]
+        if name not in self._markers:
+            value = None
+            if self.exists(f"state/{name}"):
+                row = self.spark.read.parquet(self.path(f"state/{name}")).first()
+                value = None if row is None else row["value"]
+            self._markers[name] = value
+        return self._markers[name]
 
     def replace_months(
         self,
