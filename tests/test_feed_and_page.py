@@ -100,3 +100,16 @@ def test_page_holds_every_figure(spark):
     assert detail == [900, 300, 300, 10]
     kpi = json.loads(page.where("section = 'kpis'").first()["data"])
     assert kpi["nb_films"] == 4
+
+
+def test_empty_dashboard_data(spark):
+    import pytest
+
+    empty_titles = spark.createDataFrame([], TITLES)
+    empty_rows = spark.createDataFrame([], GENRE_ROWS)
+    with pytest.raises(LookupError):
+        D.require_rows(D.dashboard_titles(empty_titles))
+    assert tuple(D.year_bounds(empty_titles).first()) == (None, None, None, None)
+    assert tuple(D.default_view_kpis(empty_titles, empty_rows).first()) == (0, None, None, None)
+    assert D.title_options(empty_titles).count() == 0
+    assert D.correlation_by_genre(empty_rows).count() == 0
