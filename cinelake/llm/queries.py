@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelake.llm.exact_dedup import exact_duplicates
 from cinelake.llm.line_dedup import dedup_lines
 from cinelake.llm.mixing import mix
+from cinelake.llm.phrase_dedup import cut_repeated_passages
 from cinelake.llm.sharding import shard_by_bytes
 
 #: Languages English readers need less of get less; articles and books count more than notes.
@@ -35,3 +37,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in sixteen shards of nearly equal bytes."""
     return shard_by_bytes(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without passages of 35 or more words that occur more than once, as counts and a digest of what is kept."""
+    kept = cut_repeated_passages(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
