@@ -10,6 +10,7 @@ from cinelake.llm.line_dedup import dedup_lines
 from cinelake.llm.mixing import mix
 from cinelake.llm.phrase_dedup import cut_repeated_passages
 from cinelake.llm.sharding import shard_by_bytes
+from cinelake.llm.simhash import near_duplicates
 
 #: Languages English readers need less of get less; articles and books count more than notes.
 MIX_WEIGHTS = {"domain": {"note": 1.0, "article": 3.0, "book": 2.0}, "lang": {"en": 3.0}}
@@ -43,3 +44,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of 35 or more words that occur more than once, as counts and a digest of what is kept."""
     kept = cut_repeated_passages(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint over three-word shingles and its component at up to three differing bits."""
+    return near_duplicates(table(spark, folder, "documents"), shingle=3, radius=3).drop("doc_key")
