@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.exact_dedup import exact_duplicates
+from cinelake.llm.language_id import identify, learn_languages
 from cinelake.llm.line_dedup import dedup_lines
 from cinelake.llm.mixing import mix
+from cinelake.llm.packing import pack
 from cinelake.llm.phrase_dedup import cut_repeated_passages
+from cinelake.llm.secret_scan import find_secrets
 from cinelake.llm.sharding import shard_by_bytes
 from cinelake.llm.simhash import near_duplicates
+from cinelake.llm.vector_search import search
 
-#: Languages English readers need less of get less; articles and books count more than notes.
+#: Articles and books count more than notes, and English more than other languages.
 MIX_WEIGHTS = {"domain": {"note": 1.0, "article": 3.0, "book": 2.0}, "lang": {"en": 3.0}}
 
 
@@ -49,3 +55,47 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint over three-word shingles and its component at up to three differing bits."""
     return near_duplicates(table(spark, folder, "documents"), shingle=3, radius=3).drop("doc_key")
+
+
+def training_rows(docs: DataFrame) -> DataFrame:
+    """Documents that language models may learn from; every third, by a checksum of its id, is held out."""
+    return docs.filter(~held_out(F.col("doc_id")))
+
+
+def held_out(doc_id: Column) -> Column:
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by models of the documents that aren't held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = learn_languages(training_rows(docs))
+    return identify(docs.select("doc_id", "text"), model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "language.*")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by kind, a digest of the fixed patterns' spans, and all spans."""
+    spans = F.col("spans")
+    of = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+    joined = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return find_secrets(table(spark, folder, "documents")).select(
+        "doc_id", of("assign").alias("n_assign"), of("access").alias("n_access"), of("hex").alias("n_hex"),
+        F.sha2(joined(F.filter(spans, lambda s: s["kind"] != "password")), 256).alias("base_sha256"),
+        joined(spans).alias("spans"), of("password").alias("n_password"),
+    )
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    vectors = table(spark, folder, "embeddings")
+    return search(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def context_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training windows of up to 2048 tokens."""
+    return pack(table(spark, folder, "documents"), tokenizer_file())
+
+
+def tokenizer_file() -> str:
+    """The word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
