@@ -43,8 +43,12 @@ OFTEN, LATELY = 400_000, 200_000
 ID = np.dtype("<u4")
 
 
+#: Byte-level models spell bytes that aren't printable with the letters from 256 on.
+SPELT = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
+
+
 class WordIds:
-    """Token ids of texts, as bytes, by a tokenizer that never joins text across white space.
+    """Token ids of texts, as bytes, by a byte-level tokenizer that keeps letters together and never joins words.
 
     Each distinct word is tokenised once while it is remembered.
     """
@@ -53,16 +57,27 @@ class WordIds:
     STOPS = re.compile(rb"(?<=[a-z0-9])(?=[.,](?:[ \t-\r]|$))")
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.often, self.lately = tokenizer, {}, {}
+        self.tokenizer, self.model, self.often, self.lately = tokenizer, tokenizer.model, {}, {}
+
+    def encode(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Words of small Latin letters go straight to the model, for which nothing else prepares them."""
+        ids, others = {}, []
+        for word in words:
+            text = word.decode()
+            if text.isalpha() and max(text) < "\u0180" and text == text.lower():
+                spelt = text if text.isascii() else word.decode("latin-1").translate(SPELT)
+                ids[word] = [t.id for t in self.model.tokenize(spelt)]
+            else:
+                others.append(word)
+        ids.update(zip(others, (e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False))))
+        return {w: np.array(i, ID).tobytes() for w, i in ids.items()}
 
     def known(self, words: set[bytes]) -> dict[bytes, bytes]:
         """The ids of each of ``words``."""
         often = {w: self.often[w] for w in words & self.often.keys()}
         rest = words - often.keys()
         again = {w: self.lately.pop(w) for w in rest & self.lately.keys()}
-        new = list(rest - again.keys())
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        fresh = {w: np.array(e.ids, ID).tobytes() for w, e in zip(new, encoded)}
+        fresh = self.encode(list(rest - again.keys()))
         if len(self.often) + len(again) > OFTEN:
             self.often = dict(often)
         if len(self.lately) + len(fresh) > LATELY:
@@ -128,7 +143,7 @@ class Packer:
         """Context size and pieces of each window; if this is the ``last`` round, nothing is kept."""
         longest = TIERS[0]
         for size in TIERS:
-            while self.pool and self.pool[-1][0] > size // 2 and self.held >= size:
+            while self.held >= size and size // 2 < self.pool[-1][0] <= size:
                 window = [self.take(-1)]
                 self.fill(window, size - window[0].length, SLACK if size == longest else 0)
                 yield size, window

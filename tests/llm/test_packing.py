@@ -17,7 +17,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def test_round_trip(spark, monkeypatch):
     rng = random.Random(1)
-    vocabulary = ["Word", "it's", "end.", "a.b", "?!.", "x,", "É", "e\u0301.", "42.", "<|endoftext|>", "<|ENDOFTEXT|>", "ſo", "\u212a", "wh\xa0o", "\x1c", "..", "ΑΣ", "ŸÑ,"]
+    vocabulary = ["Word", "it's", "end.", "a.b", "?!.", "x,", "É", "e\u0301.", "42.", "<|endoftext|>", "<|ENDOFTEXT|>", "ſo", "\u212a", "wh\xa0o", "\x1c", "..", "ΑΣ", "ŸÑ,", "façade", "ŉx", "straße", "łódź", "ªº", "İi", "naïve.", "ĸſ"]
     texts = [rng.choice([" ", "\n", "  ", "\t"]).join(rng.choice(vocabulary) for _ in range(int(rng.paretovariate(0.6)) % 9000)) for _ in range(150)]
     texts += [None, "", " ", texts[0], "long. " * 20000]
     got = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3), FILE).collect()
