@@ -31,7 +31,7 @@ from cinelake.llm.words import by_key, runs, text_chunks, word_hashes
 #: Words of a phrase: two 64-bit numbers hold its four 32-bit word codes.
 PHRASE = 4
 #: Text that one shard holds on average. Its phrases, automaton and window hashes take some ten times that.
-SHARD_BYTES = 12_000_000
+SHARD_BYTES = 6_000_000
 NEVER = np.uint64(2**64 - 1)
 
 
@@ -147,6 +147,13 @@ def locate_phrases(window: int, bits: int):
     return locate
 
 
+def among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of ``hashes`` are in the sorted ``known``."""
+    if not len(known):
+        return np.zeros(len(hashes), bool)
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+
+
 HASHES = pa.schema([("bucket", pa.int64()), ("shard", pa.int32()), ("hashes", pa.binary())])
 
 
@@ -164,7 +171,7 @@ def confirm_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             continue
         hashes, times = np.unique(np.concatenate([h for _, h in sent]), return_counts=True)
         twice = hashes[times > 1]
-        answers = ((s, np.intersect1d(h, twice)) for s, h in sent)
+        answers = ((s, np.unique(h[among(h, twice)])) for s, h in sent)
         yield from record_batches([(bucket, s, h.tobytes()) for s, h in answers if len(h)], HASHES)
         sent = []
 
@@ -186,14 +193,13 @@ def cut_windows(window: int):
             if n == part.num_rows:
                 continue
             if known is None:
-                known = np.sort(np.concatenate([*parts, [NEVER]]))
+                known = np.sort(np.concatenate(parts or [np.zeros(0, np.uint64)]))
             for docs, texts in text_chunks(part.slice(n)):
                 p = Passages(texts, window)
-                hashes = p.hashes()
-                again = np.flatnonzero(p.whole & (known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes)) if len(p.whole) else []
+                again = np.flatnonzero(p.whole & among(p.hashes(), known))
                 turns = np.zeros(len(p.words) + 1, np.int32)
                 np.add.at(turns, again, 1)
-                np.add.at(turns, np.asarray(again, int) + window, -1)
+                np.add.at(turns, again + window, -1)
                 gone = np.cumsum(turns[:-1]) > 0
                 ends = np.searchsorted(p.doc, np.arange(len(texts) + 1))
                 rows = []
