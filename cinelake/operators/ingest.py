@@ -4,8 +4,8 @@ Input is a log of page fetches (``raw_pages``): one row per fetched page with
 its run, requested month, page number, HTTP status, fetch time and response
 body. Identical repeated rows (same ``fetch_id``) are copies of one fetch.
 
-A run is *complete* when every one of its rows has status 200 and it holds
-pages ``1..T``, ``T`` being ``total_pages`` in page 1's body (absent means 1).
+A run is *complete* when every one of its rows has status 200 and a readable
+JSON object as its body, and it holds pages ``1..T``, ``T`` being ``total_pages`` in page 1's body (absent means 1).
 A month is reloaded from its latest complete run (latest page-1 fetch time,
 ties to the larger run id), replacing the month's rows whole - also when that
 run returned no film.
@@ -30,10 +30,11 @@ from cinelake.functions.dates import (
     parse_iso_date_strict,
     raw_file_name,
 )
+from cinelake.functions.json import is_json_object, whole_number
 from cinelake.operators.joins import broadcast_if_bounded
 from cinelake.schemas import API_ERROR, DISCOVER_PAGE, MOVIE_COLUMNS, RAW_RECORD
 
-_PAGE_META = "total_pages int"
+_PAGE_META = "total_pages double"
 
 
 def page_fields(raw_pages: DataFrame) -> DataFrame:
@@ -54,8 +55,8 @@ def page_fields(raw_pages: DataFrame) -> DataFrame:
     )
     out = fields.select(
         "fetch_id", "run_id", "request_month", "page", "status", "fetched_at",
-        F.when(ok, F.coalesce(F.col("_p.total_pages"), F.lit(1))).alias("total_pages"),
-        F.when(ok, F.col("_p.total_results")).alias("total_results"),
+        F.when(ok, F.coalesce(whole_number(F.col("_p.total_pages"), "int"), F.lit(1))).alias("total_pages"),
+        F.when(ok, whole_number(F.col("_p.total_results"), "int")).alias("total_results"),
         F.when(ok, F.when(F.col("_p.results").isNull(), F.lit(0)).otherwise(F.size(F.col("_p.results")))).alias(
             "n_results"
         ),
@@ -74,13 +75,14 @@ def page_index(raw_pages: DataFrame) -> DataFrame:
     first_ok = (F.col("page") == 1) & (F.col("status") == 200)
     narrow = raw_pages.select(
         "fetch_id", "run_id", "request_month", "page", "status", "fetched_at",
-        F.when(first_ok, F.coalesce(F.from_json("body", _PAGE_META).getField("total_pages"), F.lit(1))).alias(
+        F.when(first_ok, F.coalesce(whole_number(F.from_json("body", _PAGE_META)["total_pages"], "int"), F.lit(1))).alias(
             "total_pages"
         ),
+        ((F.col("status") == 200) & is_json_object("body")).alias("ok"),
     )
     per_page = narrow.groupBy("run_id", "page").agg(
         F.max("request_month").alias("request_month"),
-        F.bool_and(F.col("status") == 200).alias("page_ok"),
+        F.bool_and("ok").alias("page_ok"),
         F.max(F.struct("fetched_at", "fetch_id")).alias("_pick"),
         F.max("total_pages").alias("total_pages"),
     )
@@ -193,9 +195,9 @@ def month_record_ids(
     """
     ids = _chosen_bodies(raw_pages, runs, pages).select(
         "request_month",
-        F.explode(F.from_json("body", "results array<struct<id:int>>").getField("results")).alias("_r"),
+        F.explode(F.from_json("body", "results array<struct<id:double>>").getField("results")).alias("_r"),
     )
-    return ids.select("request_month", F.col("_r.id").alias("id"))
+    return ids.select("request_month", whole_number(F.col("_r.id"), "int").alias("id"))
 
 
 def month_record_counts(
@@ -227,7 +229,9 @@ def normalize_parsed(parsed: DataFrame, record_col: str = "_r", month_col: str =
         if field.name == "release_date":
             c = parse_iso_date_strict(c)
         elif field.name == "genre_ids":
-            c = F.coalesce(c, F.array().cast(field.dataType))
+            c = F.coalesce(F.transform(c, lambda g: whole_number(g, "int")), F.array().cast("array<int>"))
+        elif field.name in ("id", "vote_count"):
+            c = whole_number(c, "int")
         cols.append(c.alias(field.name))
     return parsed.select(
         *cols, F.col(month_col).alias("partition_month"), F.lit(None).cast("long").alias("revenue")

@@ -9,19 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# One film record as the discover endpoint returns it (extra fields are ignored).
+# One film record as the discover endpoint returns it (extra fields are ignored). Whole numbers may be written
+# with a decimal point, so they are parsed as doubles and take their column's type afterwards.
 RAW_RECORD = T.StructType(
     [
-        T.StructField("id", T.IntegerType()),
+        T.StructField("id", T.DoubleType()),
         T.StructField("title", T.StringType()),
         T.StructField("original_title", T.StringType()),
         T.StructField("original_language", T.StringType()),
         T.StructField("overview", T.StringType()),
         T.StructField("release_date", T.StringType()),
-        T.StructField("genre_ids", T.ArrayType(T.IntegerType())),
+        T.StructField("genre_ids", T.ArrayType(T.DoubleType())),
         T.StructField("popularity", T.DoubleType()),
         T.StructField("vote_average", T.DoubleType()),
-        T.StructField("vote_count", T.IntegerType()),
+        T.StructField("vote_count", T.DoubleType()),
         T.StructField("adult", T.BooleanType()),
         T.StructField("backdrop_path", T.StringType()),
         T.StructField("poster_path", T.StringType()),
@@ -56,10 +57,10 @@ MOVIE_COLUMNS = [f.name for f in MOVIE.fields]
 # keeps every field.
 DISCOVER_PAGE = T.StructType(
     [
-        T.StructField("page", T.IntegerType()),
+        T.StructField("page", T.DoubleType()),
         T.StructField("results", T.ArrayType(T.StringType())),
-        T.StructField("total_pages", T.IntegerType()),
-        T.StructField("total_results", T.IntegerType()),
+        T.StructField("total_pages", T.DoubleType()),
+        T.StructField("total_results", T.DoubleType()),
     ]
 )
 
@@ -81,7 +82,7 @@ GENRE_LIST = T.StructType(
 )
 
 # Body of a movie-detail response; only revenue is used.
-MOVIE_DETAIL = T.StructType([T.StructField("revenue", T.LongType())])
+MOVIE_DETAIL = T.StructType([T.StructField("revenue", T.DoubleType())])
 
 # Body of an API error response.
 API_ERROR = T.StructType([T.StructField("status_message", T.StringType())])

@@ -36,7 +36,7 @@ def read_month_files(spark: SparkSession, paths_by_month: dict[dt.date, str]) ->
     """
     for month, path in paths_by_month.items():
         if not hadoop_path_exists(spark, path):
-            raise FileNotFoundError(f"movie partition file not found for {month.isoformat()}: {path}")
+            raise FileNotFoundError(f"{path}, which should hold the films of {month}, does not exist")
     if not paths_by_month:
         return normalize_parsed(spark.createDataFrame([], f"_r {RAW_RECORD.simpleString()}, partition_month date"))
     records = (

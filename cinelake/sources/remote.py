@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.dates import month_range_end, month_range_start
+from cinelake.functions.json import whole_number
 from cinelake.schemas import DISCOVER_PAGE
 from cinelake.session import materialize
 
@@ -123,7 +124,7 @@ def fetch_discover_pages(
             yield pd.DataFrame(rows, columns=["fetch_id", "run_id", "request_month", "page", "status", "fetched_at", "body"])
 
     first = materialize(_spread(requests, concurrency, threads_per_task).mapInPandas(run_pages, PAGE_LOG_SCHEMA))
-    total = F.coalesce(F.from_json("body", DISCOVER_PAGE).getField("total_pages"), F.lit(1))
+    total = F.coalesce(whole_number(F.from_json("body", DISCOVER_PAGE)["total_pages"], "int"), F.lit(1))
     more = (
         first.where((F.col("status") == 200) & (total > 1))
         .select("request_month", F.explode(F.sequence(F.lit(2), total)).alias("page"))
