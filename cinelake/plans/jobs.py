@@ -1,7 +1,7 @@
 """Jobs over a folder of input tables.
 
 Each job takes a Spark session and the folder holding the input Parquet
-tables, and returns a lazy DataFrame. Jobs fix the parameters of the standard
+tables, and returns a DataFrame, lazy unless the job stores tables. Jobs fix the parameters of the standard
 reports (reference date, dashboard selection); the operators they call take
 those as arguments for other uses.
 """
@@ -9,6 +9,7 @@ those as arguments for other uses.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +20,10 @@ from cinelake.operators import enrich as E
 from cinelake.operators import ingest as I
 from cinelake.operators.genres import load_genres as _load_genres
 from cinelake.plans import standins as S
-from cinelake.plans.refresh import Sources, backfill, refresh_month
+from cinelake.plans.refresh import Sources, backfill, choose_runs, enrich_stored, land, refresh_month
 from cinelake.sources.tables import Tables
-from cinelake.sources.warehouse import Warehouse, run_warehouse
+from cinelake.sources.warehouse import FILM, Warehouse, run_warehouse
+from cinelake.streaming.file_feed import poll_new_files, read_cursor, start_after
 
 # The dashboard selection of the standard report: 2019 to 2024, three genres,
 # no titles.
@@ -44,35 +46,50 @@ def _genre_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --- stored analytics tables -------------------------------------------------
-
-def genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+#
+# These jobs replace a table of ``wh``, by default a new warehouse in the shared
+# work folder, and return it as stored.
+
+def _stored(
+    spark: SparkSession, wh: Warehouse | None, name: str, df: DataFrame,
+    export_order: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    wh = wh or run_warehouse(spark, name)
+    stored = wh.replace_table(name, df)
+    if export_order:
+        wh.export_csv(name, export_order(stored))
+    return stored
+
+
+def genres(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """The genre dimension from the latest successful genre-list payload."""
-    return _load_genres(Tables(spark, tables_dir).genre_payloads)
+    return _stored(spark, wh, "genres", _load_genres(Tables(spark, tables_dir).genre_payloads))
 
 
-def movies_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+def movies_cleaned(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Dated film rows with known popularity and positive revenue, one per genre id."""
-    return A.clean_movies(Tables(spark, tables_dir).movie_history)
+    return _stored(spark, wh, "movies_cleaned", A.clean_movies(Tables(spark, tables_dir).movie_history))
 
 
-def movies_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def movies_analysis(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Cleaned rows named by genre, from eight years before the reference year on."""
-    return _analysis(spark, tables_dir)
+    return _stored(spark, wh, "movies_analysis", _analysis(spark, tables_dir))
 
 
-def movie_title_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per film id, title and year with genre list, maxima and revenue per popularity point."""
-    return A.title_analysis(_analysis(spark, tables_dir))
+def movie_title_analysis(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """One row per film id, title and year with genre list, maxima and revenue per popularity point; also as CSV."""
+    return _stored(spark, wh, "movie_title_analysis", A.title_analysis(_analysis(spark, tables_dir)), A.title_export_order)
 
 
-def genre_year_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per genre and year: mean popularity and revenue, distinct films, correlation."""
-    return A.genre_year_statistics(_analysis(spark, tables_dir))
+def genre_year_statistics(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Per genre and year: mean popularity and revenue, distinct films, correlation; also as CSV."""
+    stats = A.genre_year_statistics(_analysis(spark, tables_dir))
+    return _stored(spark, wh, "genre_year_statistics", stats, A.statistics_export_order)
 
 
 def genre_year_correlation_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every genre-year correlation with its strength label."""
-    return A.genre_year_correlation_strength(genre_year_statistics(spark, tables_dir))
+    return A.genre_year_correlation_strength(A.genre_year_statistics(_analysis(spark, tables_dir)))
 
 
 def approx_genre_year_film_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,15 +259,20 @@ def page_payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.page_fields(Tables(spark, tables_dir).raw_pages)
 
 
-def fetch_month_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of each month's latest complete fetch run, as JSON text."""
-    return I.month_records(Tables(spark, tables_dir).raw_pages)
+def fetch_month_files(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Records of each month's latest complete fetch run, as JSON text; each month also lands as a JSON-lines folder."""
+    chosen = choose_runs(Tables(spark, tables_dir).raw_pages)
+    land(wh or run_warehouse(spark, "month-files"), chosen)
+    return I.month_records(chosen.log, chosen.runs, chosen.pages)
 
 
-def load_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The film table after reloading every month that has a complete run."""
-    t = Tables(spark, tables_dir)
-    return I.load_month_partitions(t.movie_history, t.raw_pages)
+def load_month_partitions(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """The stored film table after replacing every month that has a complete run."""
+    wh = _film_warehouse(spark, tables_dir, "month-load", wh)
+    chosen = choose_runs(Tables(spark, tables_dir).raw_pages)
+    filled, empty = land(wh, chosen)
+    wh.replace_months(I.normalize_records(wh.raw_records(filled + empty)), filled, empty)
+    return wh.film_table()
 
 
 def revenue_lookup_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,10 +295,11 @@ def missing_revenue_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.missing_revenue_keys(Tables(spark, tables_dir).movie_history)
 
 
-def add_movie_revenues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored film table with missing revenues filled from successful lookups."""
-    t = Tables(spark, tables_dir)
-    return E.add_movie_revenues(t.movie_history, t.revenue_responses)
+def add_movie_revenues(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """The stored film table after filling missing revenues from successful lookups."""
+    wh = _film_warehouse(spark, tables_dir, "revenues", wh)
+    enrich_stored(wh, Tables(spark, tables_dir).revenue_responses)
+    return wh.film_table()
 
 
 def load_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,9 +319,12 @@ def partition_from_filename(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.raw_month_files(Tables(spark, tables_dir).landing_files)
 
 
-def new_month_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw monthly files listed after the feed cursor."""
-    return I.files_after_cursor(Tables(spark, tables_dir).landing_files, FEED_CURSOR)
+def new_month_files(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Raw monthly files listed after the feed cursor, which then moves past them."""
+    wh, listing = wh or run_warehouse(spark, "file-feed"), Tables(spark, tables_dir).landing_files
+    start_after(wh, FEED_CURSOR)
+    new = poll_new_files(wh, listing)
+    return I.files_after_cursor(listing, read_cursor(wh)) if new is None else new
 
 
 # --- refresh pipelines ------------------------------------------------------------
@@ -307,12 +333,18 @@ def new_month_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 REFRESH_MONTH = dt.date(2026, 11, 1)
 
 
+def _film_warehouse(spark: SparkSession, tables_dir: str, label: str, wh: Warehouse | None = None) -> Warehouse:
+    """``wh``, by default a new warehouse; without a film table it gets the folder's stored one."""
+    wh = wh or run_warehouse(spark, label)
+    if not wh.exists(FILM):
+        wh.import_film_table(Tables(spark, tables_dir).movie_history)
+    return wh
+
+
 def _seeded_warehouse(spark: SparkSession, tables_dir: str, label: str) -> tuple[Warehouse, Sources]:
     """A new warehouse holding the folder's stored film table, and the folder's logs."""
     t = Tables(spark, tables_dir)
-    wh = run_warehouse(spark, label)
-    wh.import_film_table(t.movie_history)
-    return wh, Sources(t.raw_pages, t.revenue_responses, t.genre_payloads)
+    return _film_warehouse(spark, tables_dir, label), Sources(t.raw_pages, t.revenue_responses, t.genre_payloads)
 
 
 def monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

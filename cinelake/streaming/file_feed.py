@@ -1,9 +1,9 @@
 """Polling a landing folder listing for new monthly raw files, with a stored cursor.
 
 The cursor is the greatest file name already processed. A poll returns every
-raw monthly file listed after it (not only the last one, so months that land
-together or out of order are not skipped) and stores the greatest returned
-name as the next cursor. A poll with nothing new returns ``None`` and changes
+raw monthly file listed after it, so months that land together all come, and
+stores the greatest returned name as the next cursor. A file that lands later
+but whose name sorts before the cursor is skipped. A poll with nothing new returns ``None`` and changes
 nothing.
 """
 
@@ -27,6 +27,12 @@ def read_cursor(wh: Warehouse) -> str | None:
     return None if row is None else row["cursor"]
 
 
+def start_after(wh: Warehouse, name: str) -> None:
+    """Store ``name`` as the cursor, unless there is one already."""
+    if read_cursor(wh) is None:
+        wh.replace_table(CURSOR_TABLE, wh.spark.createDataFrame([(name,)], "cursor string"))
+
+
 def poll_new_files(wh: Warehouse, listing: DataFrame) -> DataFrame | None:
     """New raw monthly files after the stored cursor, advancing the cursor; ``None`` when none."""
     new = materialize(files_after_cursor(listing, read_cursor(wh)))
