@@ -11,7 +11,9 @@ from cinelake.operators.ingest import (
     LATEST_COMPLETE_RUNS_SQL,
     latest_complete_runs,
     month_record_ids,
+    page_index,
 )
+from cinelake.session import materialize
 
 
 def load_audit_counts(raw_pages: DataFrame, responses: DataFrame) -> DataFrame:
@@ -22,8 +24,9 @@ def load_audit_counts(raw_pages: DataFrame, responses: DataFrame) -> DataFrame:
     unknown), and a key is found when its lookup outcome for that month is
     ``found``. A month reloaded empty reports zeros.
     """
-    runs = latest_complete_runs(raw_pages)
-    records = month_record_ids(raw_pages, runs)
+    pages = materialize(page_index(raw_pages))
+    runs = materialize(latest_complete_runs(raw_pages, pages))
+    records = month_record_ids(raw_pages, runs, pages)
     retrieved = records.groupBy("request_month").agg(F.count(F.lit(1)).alias("records_retrieved"))
     # Only lookups of the reloaded months matter; the month list is bounded by the calendar.
     months = runs.select("request_month")

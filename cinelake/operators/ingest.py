@@ -33,6 +33,7 @@ from cinelake.functions.dates import (
 from cinelake.functions.json import is_json_object, whole_number
 from cinelake.operators.joins import broadcast_if_bounded
 from cinelake.schemas import API_ERROR, DISCOVER_PAGE, MOVIE_COLUMNS, RAW_RECORD
+from cinelake.session import materialize
 
 _PAGE_META = "total_pages double"
 
@@ -140,7 +141,7 @@ def latest_complete_runs(raw_pages: DataFrame, pages: DataFrame | None = None) -
 
 def run_status(raw_pages: DataFrame) -> DataFrame:
     """Every fetch run with its completeness and whether it is its month's chosen run."""
-    pages = page_index(raw_pages)
+    pages = materialize(page_index(raw_pages))
     runs = fetch_runs(raw_pages, pages)
     chosen = latest_complete_runs(raw_pages, pages).select("run_id", F.lit(True).alias("_chosen"))
     return runs.join(chosen, "run_id", "left").select(

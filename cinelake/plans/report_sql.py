@@ -1,29 +1,20 @@
 """Reference SQL (DuckDB) for the jobs in :mod:`cinelake.plans.jobs`.
 
-Each constant computes one job's result directly over views named after the
-input tables (``movie_history``, ``raw_pages``, ``revenue_responses``,
-``genre_payloads``, ``orders``, ``lineitem``, ``nation``). The test suite runs them to check the Spark plans.
+Dashboard constants read views of the analysis tables (``movies_analysis``,
+``title_analysis``), refresh constants views named after the input tables. The
+test suite runs them to check the Spark plans.
 """
 
 from __future__ import annotations
 
 from cinelake.operators import enrich as E
 from cinelake.operators import ingest as I
-from cinelake.operators.analysis import (
-    GENRE_YEAR_STATISTICS_FROM_ANALYSIS_SQL,
-    MOVIES_ANALYSIS_SQL,
-    TITLE_ANALYSIS_FROM_ANALYSIS_SQL,
-    movies_analysis_sql,
-)
-from cinelake.plans.standins import STANDIN_ANALYSIS_SQL
 
 # The report selection as SQL predicates: years 2019 to 2024 and three genres.
 _YEARS = "release_year BETWEEN 2019 AND 2024"
 _GENRE_LIST = "['Drama', 'Thriller', 'TV Movie']"
 
 _BASE = f"""
-movies_analysis AS ({MOVIES_ANALYSIS_SQL}),
-title_analysis AS ({TITLE_ANALYSIS_FROM_ANALYSIS_SQL}),
 titles AS (
     SELECT * FROM title_analysis WHERE revenue IS NOT NULL AND revenue > 0 AND popularity IS NOT NULL
 ),
@@ -56,7 +47,7 @@ def _guarded_corr(x: str, y: str) -> str:
     return f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN corr({x}, {y}) END"
 
 
-def _strength(c: str) -> str:
+def strength_sql(c: str) -> str:
     return (
         f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 'not computable' WHEN {c} > 0.7 THEN 'strong' "
         f"WHEN {c} > 0.4 THEN 'moderate' WHEN {c} > 0.1 THEN 'weak' ELSE 'negligible' END"
@@ -119,7 +110,7 @@ FROM filtered_titles
 )
 GLOBAL_CORRELATION_SQL = _with(
     f"""
-SELECT correlation, {_strength('correlation')} AS strength
+SELECT correlation, {strength_sql('correlation')} AS strength
 FROM (SELECT {_guarded_corr('popularity', 'revenue')} AS correlation FROM filtered_titles)
 """
 )
@@ -179,18 +170,8 @@ WHERE release_year BETWEEN lo AND hi
 """
 )
 
-STANDIN_GENRE_YEAR_STATISTICS_SQL = f"""
-WITH movies_analysis AS ({STANDIN_ANALYSIS_SQL})
-{GENRE_YEAR_STATISTICS_FROM_ANALYSIS_SQL}
-"""
-STANDIN_MOVIE_TITLE_ANALYSIS_SQL = f"""
-WITH movies_analysis AS ({STANDIN_ANALYSIS_SQL})
-{TITLE_ANALYSIS_FROM_ANALYSIS_SQL}
-"""
-
-# The refresh jobs: the film table after refreshing 2026-11 (monthly), and the
-# statistics after reloading every month with a complete run and enriching all
-# months (backfill).
+# The refresh jobs: the film table after refreshing 2026-11 (monthly), and after
+# reloading every month with a complete run and enriching all months (backfill).
 _LOOKUP_UPDATES = f"""
 outcomes AS ({E.REVENUE_LOOKUP_OUTCOMES_SQL}),
 updates AS (
@@ -219,11 +200,10 @@ UNION ALL
 {_enriched('fresh')}
 """
 
-BACKFILL_REFRESH_SQL = f"""
+BACKFILLED_FILMS_SQL = f"""
 WITH loaded AS ({I.LOAD_MONTH_PARTITIONS_SQL}),
 keys AS (SELECT DISTINCT id, partition_month FROM loaded WHERE revenue IS NULL AND id IS NOT NULL),
 {_LOOKUP_UPDATES},
-refreshed AS ({_enriched('loaded')}),
-movies_analysis AS ({movies_analysis_sql('refreshed')})
-{GENRE_YEAR_STATISTICS_FROM_ANALYSIS_SQL}
+refreshed AS ({_enriched('loaded')})
+SELECT * FROM refreshed
 """

@@ -12,8 +12,8 @@ def shared_work_dir(spark: SparkSession) -> str:
 
     Uses ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
     context). Only when neither is set, a folder under the session's warehouse
-    location is set as the checkpoint folder, so checkpoints and staging never
-    land on a machine-local temporary path.
+    location is set as the checkpoint folder; on a cluster that must not be a
+    folder of one machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,6 +22,8 @@ def shared_work_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        if not sc.master.startswith("local") and configured.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 

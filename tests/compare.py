@@ -5,30 +5,51 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 from collections import Counter
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cinelake.operators.genres import GENRES_SQL
+from cinelake.plans.standins import STANDIN_ANALYSIS_SQL
+from tests import catalogue
+
+ANALYSIS_TABLES = r"\b(movies_cleaned|movies_analysis|title_analysis|genre_year_statistics|standin_\w+)\b"
+
 VIEW_TABLES = (
     "movie_history", "raw_pages", "revenue_responses", "genre_payloads", "landing_files",
     "orders", "lineitem", "nation",
 )
 
 
-def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(tables_dir: str, sql: str, films: str = "movie_history") -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in VIEW_TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    if re.search(ANALYSIS_TABLES, sql):
+        for name, table in analysis_tables(con, "standin" in sql, films).items():
+            con.register(name, table)
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
 
+def analysis_tables(con: duckdb.DuckDBPyConnection, standin: bool, films: str = "movie_history") -> dict[str, pa.Table]:
+    """The analysis tables, worked out in plain Python from the films that ``films`` selects."""
+    if standin:
+        rows = con.execute(STANDIN_ANALYSIS_SQL).to_arrow_table().to_pylist()
+        return {"standin_titles": pa.Table.from_pylist(catalogue.titles(rows), catalogue.TITLES), "standin_statistics": pa.Table.from_pylist(catalogue.statistics(rows), catalogue.STATISTICS)}
+    genres = dict(con.execute(GENRES_SQL).fetchall())
+    columns = "id, title, release_date, popularity, revenue, vote_average, vote_count, genre_ids"
+    return catalogue.tables(con.execute(f"SELECT {columns} FROM {films}").to_arrow_table().to_pylist(), genres)
+
+
 def _norm(v, digits: int):
     if v is None:
         return None
@@ -64,12 +85,14 @@ def assert_same_rows(
     digits: int = 6,
     rel: float = 1e-9,
     json_cols: tuple[str, ...] = (),
+    films: str = "movie_history",
 ) -> int:
     """Assert ``df`` and ``sql`` return the same multiset of rows; return the row count.
 
     Columns named in ``json_cols`` hold JSON text and are compared as parsed JSON.
+    ``films`` is the table or query that ``sql``'s analysis tables are made from.
     """
-    cols, expected = duckdb_rows(tables_dir, sql)
+    cols, expected = duckdb_rows(tables_dir, sql, films)
     assert list(df.columns) == cols, (df.columns, cols)
     got = [tuple(r) for r in df.collect()]
     if json_cols:
