@@ -1,8 +1,8 @@
 """Nearest neighbours by inner product: inverted lists scanned dimension by dimension.
 
 Vectors get one more component that makes them equally long, so that the largest inner product is the least distance.
-Lists are the cells of centroids fitted on a sample; every vector is indexed. A query looks into the lists nearest to
-it. There, vectors and query are turned by one random rotation, after which the distance over the first columns
+Lists are the cells of centroids fitted on a sample; every vector is indexed. A query looks into as many of the lists
+nearest to it as the sample shows to be needed. There, vectors and query are turned by one random rotation, after which the distance over the first columns
 foretells the whole. Columns are read in blocks, and after each block a test drops the candidates that can hardly come
 among the nearest any more. The scores of the rest are computed from the original vectors in double precision.
 
@@ -33,6 +33,8 @@ PART = 8192
 #: Columns read before each test, and how many standard errors a candidate must be off to be dropped.
 COLUMNS, ERRORS = 16, 2.1
 MOST_LISTS = 4096
+#: Share of the nearest vectors that the probed lists should hold, and sampled queries it is measured on.
+COVERED, QUERIES = 0.97, 200
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -58,13 +60,27 @@ def distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return (x**2).sum(axis=1)[:, None] - 2 * x @ y.T + (y**2).sum(axis=1)
 
 
+def own_lists(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([distances(part, centres).argmin(axis=1) for part in np.array_split(x, len(x) // 4096 + 1)])
+
+
+def enough_probes(x: np.ndarray, centres: np.ndarray, k: int) -> int:
+    """How many of its nearest lists a query must look into to meet ``COVERED`` of its ``k`` nearest, by the sample ``x``."""
+    queries = np.random.default_rng(2).permutation(x)[:QUERIES].copy()
+    queries[:, -1] = 0
+    order = distances(queries, centres).argsort(axis=1).argsort(axis=1)
+    near = np.argsort(-(queries @ x.T), axis=1)[:, 1 : k + 1]
+    ranks = np.take_along_axis(order, own_lists(x, centres)[near], axis=1)
+    return int(np.quantile(ranks, COVERED)) + 1 if ranks.size else len(centres)
+
+
 def centroids(x: np.ndarray, lists: int, rounds: int = 10) -> np.ndarray:
     """k-means on the sample ``x``."""
     x = np.unique(x, axis=0)
     rng = np.random.default_rng(0)
     centres = x[rng.choice(len(x), min(lists, len(x)), replace=False)]
     for _ in range(rounds):
-        own = np.concatenate([distances(part, centres).argmin(axis=1) for part in np.array_split(x, len(x) // 4096 + 1)])
+        own = own_lists(x, centres)
         sums = np.zeros_like(centres)
         np.add.at(sums, own, x)
         sizes = np.bincount(own, minlength=len(centres))
@@ -103,12 +119,13 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, lists: int | Non
     n, longest = rows.agg(F.count("*"), F.max(F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)))).first()
     if not n:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    lists = lists or min(MOST_LISTS, max(1, round(n**0.5 / 2)))
-    probes = probes or max(min(lists, 8), lists // 4)
+    lists = lists or min(MOST_LISTS, max(1, round(2 * n ** (1 / 3))))
     drawn = rows.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < max(SAMPLE / n, 0) * (1 << 20)).select("embedding").toArrow()
     if not drawn.num_rows:
         drawn = rows.select("embedding").limit(1).toArrow()
-    centres = centroids(equal_length(matrix(drawn["embedding"].combine_chunks()), longest), lists)
+    sample = equal_length(matrix(drawn["embedding"].combine_chunks()), longest)
+    centres = centroids(sample, lists)
+    probes = probes or enough_probes(sample, centres, k)
     turn = rotation(centres.shape[1])
     fitted = spark.sparkContext.broadcast((centres, turn))
 
