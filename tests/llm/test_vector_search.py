@@ -57,3 +57,19 @@ def test_few_candidates_and_none(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0], 0), (20, [0.5, 0.5], 0)], ROWS)
     assert found(V.search(table, table)) == {0: [(20, 0.5)], 20: [(0, 0.5)]}
     assert V.search(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_an_id_repeated_nearby_counts_once(spark):
+    rows = [(i, [1.0, i / 100], 0) for i in range(40)]
+    table = spark.createDataFrame(rows + [rows[39]] * 30, ROWS)
+    assert found(V.search(table, table.filter("vec_id = 0"), k=5, lists=1)) == {0: [(i, 1.0) for i in range(1, 6)]}
+    got = found(V.search(table, table.filter("vec_id = 1"), k=5, lists=1))
+    assert [i for i, _ in got[1]] == [39, 38, 37, 36, 35]
+
+
+def test_most_rows_alike_still_fill_every_answer(spark):
+    rows = vectors(900) + [(i, [1.0] * 24, 0) for i in range(900, 1400)]
+    got = found(V.search(spark.createDataFrame(rows, ROWS), spark.createDataFrame(rows[880:920], ROWS)))
+    assert len(got) == 40 and all(len(hits) == 20 for hits in got.values())
+    hits = [i for i, _ in got[905] if i >= 900]
+    assert hits == [i for i in range(900, 1400) if i != 905][: len(hits)]
