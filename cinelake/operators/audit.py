@@ -9,6 +9,7 @@ from cinelake.operators.enrich import REVENUE_LOOKUP_OUTCOMES_SQL, lookup_outcom
 from cinelake.operators.ingest import (
     FETCH_MONTH_FILES_SQL,
     LATEST_COMPLETE_RUNS_SQL,
+    NORMALIZED_RECORDS_SQL,
     latest_complete_runs,
     month_record_ids,
     page_index,
@@ -51,6 +52,20 @@ def load_audit_counts(raw_pages: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def refresh_impact(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per month and film found in either film table: its rows and revenue in both, and whether a revenue got lost."""
+    tagged = lambda movies, later: movies.where(F.col("id").isNotNull()).select("partition_month", "id", "revenue", F.lit(later).alias("_later"))
+    later = F.col("_later")
+    return (
+        tagged(before, False).unionByName(tagged(after, True)).groupBy("partition_month", "id")
+        .agg(
+            F.count_if(~later).alias("rows_before"), F.count_if(later).alias("rows_after"),
+            F.max(F.when(~later, F.col("revenue"))).alias("revenue_before"), F.max(F.when(later, F.col("revenue"))).alias("revenue_after"),
+        )
+        .withColumn("revenue_lost", F.col("revenue_before").isNotNull() & F.col("revenue_after").isNull())
+    )
+
+
 # Reference SQL (DuckDB, over ``raw_pages`` and ``revenue_responses`` views).
 LOAD_AUDIT_COUNTS_SQL = f"""
 WITH latest AS ({LATEST_COMPLETE_RUNS_SQL}),
@@ -66,3 +81,18 @@ SELECT l.request_month AS partition_month,
              WHERE k.request_month = l.request_month) AS BIGINT) AS lookups_found
 FROM latest l
 """
+
+REFRESH_IMPACT_SQL = f"""
+WITH fresh AS ({NORMALIZED_RECORDS_SQL}),
+found AS (SELECT movie_id, request_month, revenue FROM ({REVENUE_LOOKUP_OUTCOMES_SQL}) WHERE outcome = 'found'),
+film_rows AS (
+    SELECT partition_month, id, revenue AS b, NULL AS a, 1 AS nb, 0 AS na FROM movie_history
+    WHERE partition_month IN (SELECT request_month FROM ({LATEST_COMPLETE_RUNS_SQL}))
+    UNION ALL
+    SELECT f.partition_month, f.id, NULL, u.revenue, 0, 1
+    FROM fresh f LEFT JOIN found u ON f.id = u.movie_id AND f.partition_month = u.request_month
+)
+SELECT partition_month, id, CAST(sum(nb) AS BIGINT) AS rows_before, CAST(sum(na) AS BIGINT) AS rows_after,
+       max(b) AS revenue_before, max(a) AS revenue_after, max(b) IS NOT NULL AND max(a) IS NULL AS revenue_lost
+FROM film_rows WHERE id IS NOT NULL GROUP BY ALL
+"""

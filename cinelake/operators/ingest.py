@@ -150,7 +150,7 @@ def run_status(raw_pages: DataFrame) -> DataFrame:
     )
 
 
-def _chosen_bodies(raw_pages: DataFrame, runs: DataFrame | None, pages: DataFrame | None) -> DataFrame:
+def chosen_bodies(raw_pages: DataFrame, runs: DataFrame | None, pages: DataFrame | None) -> DataFrame:
     """Bodies of pages ``1..T`` of the chosen runs: ``request_month, run_id, page, body``.
 
     The page list is joined to the log by fetch id, broadcast when its measured
@@ -178,7 +178,7 @@ def month_records(
     ``1..T`` gives a row, a record shown on two pages gives two, and ``record``
     is the element as compact JSON text with every field kept.
     """
-    exploded = _chosen_bodies(raw_pages, runs, pages).select(
+    exploded = chosen_bodies(raw_pages, runs, pages).select(
         "request_month", "run_id", "page",
         F.posexplode(F.from_json("body", DISCOVER_PAGE).getField("results")).alias("_pos", "record"),
     )
@@ -194,7 +194,7 @@ def month_record_ids(
 
     Only the ids are parsed from the page bodies, not whole records.
     """
-    ids = _chosen_bodies(raw_pages, runs, pages).select(
+    ids = chosen_bodies(raw_pages, runs, pages).select(
         "request_month",
         F.explode(F.from_json("body", "results array<struct<id:double>>").getField("results")).alias("_r"),
     )
@@ -205,7 +205,7 @@ def month_record_counts(
     raw_pages: DataFrame, runs: DataFrame | None = None, pages: DataFrame | None = None
 ) -> DataFrame:
     """Number of records per month of the chosen runs (months without records are absent)."""
-    sizes = _chosen_bodies(raw_pages, runs, pages).select(
+    sizes = chosen_bodies(raw_pages, runs, pages).select(
         "request_month",
         F.coalesce(F.size(F.from_json("body", DISCOVER_PAGE).getField("results")), F.lit(0)).alias("_n"),
     )

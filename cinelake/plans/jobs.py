@@ -12,6 +12,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelake.operators import analysis as A
 from cinelake.operators import audit as AU
@@ -308,6 +309,16 @@ def load_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AU.load_audit_counts(t.raw_pages, t.revenue_responses)
 
 
+def refresh_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What reloading every month that has a complete run would change, film by film; no table changes."""
+    t = Tables(spark, tables_dir)
+    chosen = choose_runs(t.raw_pages)
+    months = chosen.months()
+    fresh = I.normalize_records(I.month_records(chosen.log, chosen.runs, chosen.pages))
+    after = E.apply_revenue_updates(fresh, E.revenue_updates(fresh, t.revenue_responses, months))
+    return AU.refresh_impact(t.movie_history.where(F.col("partition_month").isin(months)), after)
+
+
 def month_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month in the data with its date range and raw file name."""
     t = Tables(spark, tables_dir)

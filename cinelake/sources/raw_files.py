@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.dates import month_from_file_name
-from cinelake.operators.ingest import normalize_parsed
-from cinelake.schemas import RAW_RECORD
+from cinelake.operators.ingest import normalize_records
 from cinelake.session import hadoop_path_exists
+from cinelake.sources.warehouse import Warehouse
 
 
 def month_file_name(month: dt.date) -> str:
@@ -38,21 +38,22 @@ def read_month_files(spark: SparkSession, paths_by_month: dict[dt.date, str]) ->
         if not hadoop_path_exists(spark, path):
             raise FileNotFoundError(f"{path}, which should hold the films of {month}, does not exist")
     if not paths_by_month:
-        return normalize_parsed(spark.createDataFrame([], f"_r {RAW_RECORD.simpleString()}, partition_month date"))
-    records = (
-        spark.read.schema(RAW_RECORD)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .json(list(paths_by_month.values()))
-    )
-    parsed = records.select(
-        F.struct(*[F.col(f.name) for f in RAW_RECORD.fields]).alias("_r"),
-        month_from_file_name(F.col("_metadata.file_name")).alias("partition_month"),
-    )
-    return normalize_parsed(parsed)
+        return normalize_records(spark.createDataFrame([], "request_month date, record string"))
+    files = spark.read.text(list(paths_by_month.values()), wholetext=True).select("value", F.col("_metadata.file_name").alias("file"))
+    broken = F.raise_error(F.concat("file", F.lit(" holds no JSON array")))
+    elements = F.when(F.json_array_length("value").isNull(), broken).otherwise(F.from_json("value", "array<string>"))
+    return normalize_records(files.select(month_from_file_name("file").alias("request_month"), F.explode(elements).alias("record")))
 
 
 def read_months(spark: SparkSession, folder: str, months: Iterable[dt.date]) -> DataFrame:
     """Film rows of the raw files of ``months`` in ``folder``."""
     return read_month_files(spark, {m: f"{folder.rstrip('/')}/{month_file_name(m)}" for m in months})
 
+
+def load_month_files(wh: Warehouse, folder: str, months: Iterable[dt.date]) -> DataFrame:
+    """Replace ``months`` of the stored film table by what their raw files in ``folder`` hold; returns the table."""
+    months = list(months)
+    rows = read_months(wh.spark, folder, months)
+    filled = {r[0] for r in rows.select("partition_month").distinct().collect()}  # a row per month
+    wh.replace_months(rows, sorted(filled), [m for m in months if m not in filled])
+    return wh.film_table()

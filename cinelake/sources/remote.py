@@ -13,8 +13,12 @@ A fetch is materialised once (``checkpoint``) before anything reads it, because
 Spark may recompute a task and would otherwise call the API again. Decisions
 (which run is complete, what a lookup found) are made later from the logs.
 
-The transport is any picklable callable ``transport(path, params) -> (status,
-headers, body)``; it keeps the API token to itself, out of plans and columns.
+The transport is any picklable callable ``transport(path, params, timeout) ->
+(status, headers, body)``; it keeps the API token to itself, out of plans and
+columns, and gives up after ``timeout`` seconds by raising an ``OSError`` such as
+``TimeoutError``. Network errors are logged like failed calls; other exceptions
+are bugs and fail the job. Further columns of requested pages and keys go to the
+transport as parameters.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from __future__ import annotations
 import concurrent.futures
 import datetime as dt
 import hashlib
+import http.client
+import re
 import time
 from collections.abc import Callable, Iterator
 
@@ -34,7 +40,7 @@ from cinelake.functions.json import whole_number
 from cinelake.schemas import DISCOVER_PAGE
 from cinelake.session import materialize
 
-Transport = Callable[[str, dict], tuple[int, dict, str]]
+Transport = Callable[[str, dict, float], tuple[int, dict, str]]
 
 DISCOVER_PATH = "/discover/movie"
 DETAIL_PATH = "/movie/{id}"
@@ -44,8 +50,11 @@ GENRE_PATH = "/genre/movie/list"
 MAX_WORKERS = 8
 MAX_ATTEMPTS = 3
 DEFAULT_RETRY_SECONDS = 1
+# Seconds after which a call is given up.
+TIMEOUT_SECONDS = 10.0
 # Status logged when the transport itself fails (no HTTP response).
 TRANSPORT_ERROR = 599
+NO_RESPONSE = '{"status_message": "transport error: '
 
 PAGE_LOG_SCHEMA = (
     "fetch_id long, run_id long, request_month date, page int, status int, fetched_at timestamp, body string"
@@ -69,14 +78,19 @@ def _now() -> dt.datetime:
 
 def _call(transport: Transport, path: str, params: dict) -> tuple[int, dict, str]:
     try:
-        return transport(path, params)
-    except Exception as exc:
-        return TRANSPORT_ERROR, {}, f'{{"status_message": "transport error: {type(exc).__name__}"}}'
+        return transport(path, params, TIMEOUT_SECONDS)
+    except (OSError, http.client.HTTPException) as exc:
+        return TRANSPORT_ERROR, {}, f'{NO_RESPONSE}{type(exc).__name__}"}}'
+
+
+def _further(row, known: tuple[str, ...]) -> dict:
+    """Columns of a request besides the ``known`` ones, as parameters."""
+    return {name: value for name, value in row._asdict().items() if name not in known}
 
 
 def retry_wait_seconds(retry_after: str | None) -> int:
     """Seconds to wait after a 429: the Retry-After value when it is all digits, else 1."""
-    return int(retry_after) if retry_after and retry_after.isdigit() else DEFAULT_RETRY_SECONDS
+    return int(retry_after) if re.fullmatch("[0-9]+", retry_after or "") else DEFAULT_RETRY_SECONDS
 
 
 def _pool_map(fn, items, threads: int):
@@ -94,14 +108,15 @@ def fetch_discover_pages(
     transport: Transport,
     concurrency: int = MAX_WORKERS,
     threads_per_task: int = 4,
+    parameters: Callable[[DataFrame], DataFrame] = lambda requests: requests,
 ) -> DataFrame:
     """Fetch every page of the discover listing for each month in ``months.request_month``.
 
     Page 1 of every month is fetched first; its ``total_pages`` (absent means
     1) then fans out pages ``2..T`` across the cluster. Each month's fetch is
     one run with its own ``run_id``. Failed pages are logged with their status;
-    a run with any failed page is never loaded. Returns the page-log rows,
-    checkpointed.
+    a run with any failed page is never loaded. ``parameters`` may add columns to
+    the requests (``request_month, page``). Returns the page-log rows, checkpointed.
     """
     requests = months.select(
         "request_month",
@@ -115,6 +130,7 @@ def fetch_discover_pages(
         for pdf in batches:
             def one(row):
                 params = {"release_date.gte": row.gte, "release_date.lte": row.lte, "page": int(row.page)}
+                params |= _further(row, ("request_month", "gte", "lte", "page"))
                 at = _now()
                 status, _, body = _call(transport, DISCOVER_PATH, params)
                 run = _id64("run", row.request_month, started)
@@ -123,7 +139,7 @@ def fetch_discover_pages(
             rows = list(_pool_map(one, list(pdf.itertuples(index=False)), threads_per_task))
             yield pd.DataFrame(rows, columns=["fetch_id", "run_id", "request_month", "page", "status", "fetched_at", "body"])
 
-    first = materialize(_spread(requests, concurrency, threads_per_task).mapInPandas(run_pages, PAGE_LOG_SCHEMA))
+    first = materialize(_spread(parameters(requests), concurrency, threads_per_task).mapInPandas(run_pages, PAGE_LOG_SCHEMA))
     total = F.coalesce(whole_number(F.from_json("body", DISCOVER_PAGE)["total_pages"], "int"), F.lit(1))
     more = (
         first.where((F.col("status") == 200) & (total > 1))
@@ -135,7 +151,7 @@ def fetch_discover_pages(
             "page",
         )
     )
-    rest = materialize(_spread(more, concurrency, threads_per_task).mapInPandas(run_pages, PAGE_LOG_SCHEMA))
+    rest = materialize(_spread(parameters(more), concurrency, threads_per_task).mapInPandas(run_pages, PAGE_LOG_SCHEMA))
     return first.unionByName(rest)
 
 
@@ -155,15 +171,15 @@ def fetch_revenue_lookups(
     ends it; other statuses use up the attempts. Returns the lookup-log rows,
     checkpointed.
     """
-    work = keys.select(F.col("id").alias("movie_id"), F.col("partition_month").alias("request_month"))
+    work = keys.select(F.col("id").alias("movie_id"), F.col("partition_month").alias("request_month"), *[c for c in keys.columns if c not in ("id", "partition_month")])
 
     def lookups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             def one(row):
-                out = []
+                out, params = [], _further(row, ("movie_id", "request_month"))
                 for attempt in range(1, max_attempts + 1):
                     at = _now()
-                    status, headers, body = _call(transport, DETAIL_PATH.format(id=int(row.movie_id)), {})
+                    status, headers, body = _call(transport, DETAIL_PATH.format(id=int(row.movie_id)), params | {"attempt": attempt} if params else {})
                     retry_after = headers.get("Retry-After") if status == 429 else None
                     rid = _id64("lookup", row.movie_id, row.request_month, attempt, at.isoformat())
                     out.append((rid, int(row.movie_id), row.request_month, attempt, status, retry_after, at, body))

@@ -185,6 +185,12 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def append_log(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the log ``name`` as a new batch, and return just these, read back."""
+        path = f"{self.path(name)}/batch={uuid.uuid4().hex[:12]}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def export_csv(self, name: str, ordered: DataFrame) -> str:
         """Write ``ordered`` as CSV under ``exports/name``; part files follow the sort order."""
         out = f"{self.path(EXPORTS)}/{name}"

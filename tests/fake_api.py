@@ -14,7 +14,8 @@ class FakeCatalogue:
         self.details = details
         self.calls: dict[int, int] = {}
 
-    def __call__(self, path: str, params: dict):
+    def __call__(self, path: str, params: dict, timeout: float):
+        assert timeout == 10
         if path == "/discover/movie":
             month = params["release_date.gte"]
             page = params["page"]

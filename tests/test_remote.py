@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from cinelake.operators.enrich import lookup_outcomes
 from cinelake.operators.ingest import latest_complete_runs, month_records
@@ -12,7 +13,6 @@ from cinelake.sources.remote import (
     fetch_discover_pages,
     fetch_genre_payload,
     fetch_revenue_lookups,
-    retry_wait_seconds,
 )
 from tests.fake_api import FakeCatalogue
 
@@ -55,10 +55,13 @@ def test_discover_pages_fan_out_and_log_failures(spark):
     assert ids == [1, 2, 3, 3]
 
 
-def test_lookups_follow_the_retry_rules(spark):
+def test_lookups_follow_the_retry_rules(spark, tmp_path):
     keys = spark.createDataFrame([(i, NOV) for i in range(1, 7)], "id int, partition_month date")
-    waits = []
-    log = fetch_revenue_lookups(keys, API, concurrency=2, threads_per_task=3, sleep=lambda s: None)
+
+    def note(seconds):
+        (tmp_path / uuid.uuid4().hex).write_text(str(seconds))
+
+    log = fetch_revenue_lookups(keys, API, concurrency=2, threads_per_task=3, sleep=note)
     attempts = {}
     for r in log.collect():
         attempts.setdefault(r["movie_id"], []).append((r["attempt"], r["status"], r["retry_after"]))
@@ -70,10 +73,8 @@ def test_lookups_follow_the_retry_rules(spark):
     assert attempts[4] == [(1, 404, None)]
     assert attempts[5] == [(1, 599, None)]
     assert attempts[6] == [(1, 204, None), (2, 204, None), (3, 204, None)]
-    # waits implied by the log: after every 429 but the last attempt
-    for movie_id, rows in attempts.items():
-        waits += [retry_wait_seconds(ra) for a, s, ra in rows if s == 429 and a < 3]
-    assert sorted(waits) == [1, 1, 2]
+    # after every 429 but the one of the last attempt
+    assert sorted(file.read_text() for file in tmp_path.iterdir()) == ["1", "1", "2"]
     outcomes = {r["movie_id"]: (r["outcome"], r["revenue"]) for r in lookup_outcomes(log).collect()}
     assert outcomes == {
         1: ("found", 100), 2: ("found", 200), 3: ("failed", None), 4: ("failed", None),
