@@ -53,3 +53,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` now, in the session's shared checkpoint folder, cutting its lineage."""
     shared_work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh folder and read again; unlike a checkpoint, it forgets how it was partitioned."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
