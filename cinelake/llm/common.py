@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.session import new_run_dir
+from cinelake.session import stored
 
 #: A key is hot when it holds more than one row in so many; hence there are never more hot keys than this.
 HOT_SHARE = 1000
@@ -19,10 +19,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     Later steps reread these files when an executor is lost, instead of repeating the work, and joins on
     them start from fresh shuffles, which adaptive execution can split.
     """
-    spark = df.sparkSession
-    path = new_run_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return stored(df, label)
 
 
 def free_name(df: DataFrame, base: str) -> str:
