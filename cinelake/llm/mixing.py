@@ -50,7 +50,8 @@ def split_budget(nodes: DataFrame, parent: list[str]) -> DataFrame:
     left = F.col("budget") - F.coalesce(F.sum("limit").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     weights = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     nodes = nodes.filter("weight > 0").withColumn("_level", F.greatest(left, F.lit(0)) / weights).withColumn("_fits", F.col("_level") <= filled)
-    level = F.min(F.when(F.col("_fits"), F.struct(filled.alias("filled"), F.col("_level").alias("level")))).over(family)["level"]
+    everyone = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    level = F.first(F.when(F.col("_fits"), F.col("_level")), ignorenulls=True).over(everyone)
     return nodes.withColumn("share", F.least(F.col("limit"), F.coalesce(level * F.col("weight"), F.col("limit")))).drop("_level", "_fits")
 
 
