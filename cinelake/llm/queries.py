@@ -27,7 +27,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without runs of three or more lines that occur earlier."""
+    """Documents without runs of three or more lines, or over 50 words, that occur earlier."""
     return dedup_lines(table(spark, folder, "documents").select("doc_id", "text"))
 
 
