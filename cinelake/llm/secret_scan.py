@@ -24,7 +24,11 @@ KINDS = ("assign", "access", "hex", "password")
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CONTEXT = re.compile(r"""(?ai)\b(?:pass(?:word|wd|phrase|code|key)?|pwd|pin|login|credentials?|secret|token|(?:api|private|access)[_\x20-]?key)\b["']?\x20{0,3}(?:[:=]|=>|is|was)\x20{0,3}["']?([^\s"'<>]{6,})""")
+#: Longer credential words may end any name, as in DB_PASSWORD; short ones must start a word or a part of a name.
+CONTEXT = re.compile(
+    r"""(?ai)(?:pass(?:word|wd|phrase|code|key)|pwd|credentials?|secret|token|(?:api|private|access)[_\x20-]?key"""
+    r"""|(?:\b|(?<=[_0-9])|(?-i:(?<=[a-z])(?=[A-Z])))(?:pass|pin|login))\b["']?\x20{0,3}(?:[:=]|=>|is|was)\x20{0,3}["']?([^\s"'<>]{6,})"""
+)
 #: Lower-case fragments without which the first and the last pattern can't match.
 ASSIGN_HINTS = ("passw", "secret", "token", "api")
 CONTEXT_HINTS = ("pass", "pwd", "pin", "login", "credential", "secret", "token", "key")
