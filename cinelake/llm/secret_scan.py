@@ -3,7 +3,9 @@
 Three kinds follow fixed patterns: assignments to credential names, cloud access keys and long hexadecimal strings.
 A fourth judges what stands after a credential word ("the pwd is ..."): the value is cut into dictionary words, dates,
 repeats, sequences, keyboard walks and stretches of brute force such that the product of their guesses is least. If
-even that takes many guesses, it is a secret; "changeme" and "********" are not.
+even that takes many guesses, it is a secret; "changeme" and "********" are not. The dictionary holds frequent parts of
+passwords and the ``DICTIONARY`` words that most documents use, so that "the password was incorrect" holds no secret. A
+document doesn't vouch for words that it has after a credential word itself, or a leaked password would be ordinary.
 
 Defined cases: NULL counts as empty; positions are code points; a password inside a span of another kind is not
 reported again; repeated rows are reported each; only ``doc_id`` and ``text`` are read.
@@ -12,12 +14,15 @@ reported again; repeated rows are reported each; only ``doc_id`` and ``text`` ar
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from math import inf, log2
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cinelake.llm.common import saved
 from cinelake.llm.words import text_chunks
 
 KINDS = ("assign", "access", "hex", "password")
@@ -40,7 +45,9 @@ COMMON = (
     "default change changeme example sample demo none null true false your here token key xxx foo bar my the new old"
 ).split()
 RANKS = {word: rank for rank, word in enumerate(COMMON, 1)}
-LONGEST = max(map(len, COMMON))
+#: Words in the dictionary at most, and letters in a word.
+DICTIONARY, LONGEST = 50_000, 32
+WORD = re.compile(rf"\b[^\W\d_]{{3,{LONGEST}}}\b")
 LEET = str.maketrans("4@310$57!", "aaeiosstl")
 ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 NEXT = {a + b for row in ROWS for a, b in zip(row, row[1:])} | {a + b for up, down in zip(ROWS, ROWS[1:]) for a, b in zip(up, down)}
@@ -63,8 +70,42 @@ RUNS = (
 RUN_STEP = 0.2
 
 
-def guess_bits(value: str) -> float:
-    """The least number of guesses, in bits, over all ways to cut ``value`` into guessable parts."""
+def ordinary_words(text: str) -> set[str]:
+    """The words of ``text`` without those that it has after credential words."""
+    low = text.lower()
+    words = set(WORD.findall(low))
+    if any(hint in low for hint in CONTEXT_HINTS):
+        for m in CONTEXT.finditer(text):
+            words.difference_update(WORD.findall(m[1].lower()))
+    return words
+
+
+def ranked_words(docs: DataFrame) -> dict[str, int]:
+    """The dictionary: the rank of frequent parts of passwords, and of the words that most of ``docs`` use."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in text_chunks(batch):
+                times = Counter()
+                for t in texts:
+                    times.update(ordinary_words(t.decode()))
+                yield pa.RecordBatch.from_arrays([pa.array(times.keys(), pa.string()), pa.array(times.values(), pa.int64())], ["word", "n"])
+
+    counted = saved(docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    # the least frequency whose words, with all more frequent ones, still fit; so only these come to the driver
+    least, so_far = None, 0
+    for n, words in sorted(counted.groupBy("n").count().collect(), reverse=True):
+        so_far += words
+        if so_far > DICTIONARY:
+            break
+        least = n
+    top = sorted(counted.filter(F.col("n") >= F.lit(least)).collect(), key=lambda row: (-row.n, row.word))
+    ranks = {row.word: rank for rank, row in enumerate(top, 1)}
+    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in RANKS.items()}
+
+
+def guess_bits(value: str, ranks: Mapping[str, int] = RANKS) -> float:
+    """The least number of guesses, in bits, over all ways to cut ``value`` into guessable parts, with ``ranks`` as dictionary."""
     low = value.lower()
     plain = low.translate(LEET)
     best = [0.0] + [inf] * len(value)
@@ -76,8 +117,8 @@ def guess_bits(value: str) -> float:
             inside[k] = min(open_, best[at] + first + cost) + RUN_STEP
         best[at + 1] = min(best[at + 1], best[at] + first, *inside)
         for end in range(at + 2, min(len(value), at + LONGEST) + 1):
-            exact = RANKS.get(low[at:end])
-            rank = exact or RANKS.get(plain[at:end])
+            exact = ranks.get(low[at:end])
+            rank = exact or ranks.get(plain[at:end])
             if rank:
                 best[end] = min(best[end], best[at] + log2(rank) + 1 + (low[at:end] != value[at:end]) + (not exact))
         date = DATE.match(value, at)
@@ -86,7 +127,7 @@ def guess_bits(value: str) -> float:
     return best[-1]
 
 
-def secrets(text: str, min_bits: float) -> list[tuple[int, int, str]]:
+def secrets(text: str, min_bits: float, ranks: Mapping[str, int] = RANKS) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all secrets, by start and then in the order of ``KINDS``."""
     low, spans = text.lower(), []
     if any(hint in low for hint in ASSIGN_HINTS):
@@ -98,19 +139,20 @@ def secrets(text: str, min_bits: float) -> list[tuple[int, int, str]]:
         known = list(spans)
         for m in CONTEXT.finditer(text):
             start, end = m.start(1), m.start(1) + len(m[1].rstrip(".,;:)]}!?"))
-            if not any(a < end and start < b for a, b, _ in known) and guess_bits(text[start:end]) >= min_bits:
+            if not any(a < end and start < b for a, b, _ in known) and guess_bits(text[start:end], ranks) >= min_bits:
                 spans.append((start, end, "password"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
 def find_secrets(docs: DataFrame, min_bits: float = 30) -> DataFrame:
     """Per document the ``spans`` of its secrets: kind, start and end (exclusive)."""
+    ranks = docs.sparkSession.sparkContext.broadcast(ranked_words(docs))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
             for part, texts in text_chunks(batch):
-                found = [[{"kind": k, "start": a, "end": b} for a, b, k in secrets(t.decode(), min_bits)] for t in texts]
+                found = [[{"kind": k, "start": a, "end": b} for a, b, k in secrets(t.decode(), min_bits, ranks.value)] for t in texts]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(found, kind)], ["doc_id", "spans"])
 
     return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(scan, "doc_id long, spans array<struct<kind: string, start: long, end: long>>")
