@@ -2,8 +2,9 @@
 
 One model per language predicts each letter from the three before it. Counts of all languages stand side by side in
 arrays sorted by n-gram hash. A text gets the language whose model has the least cross-entropy per character. How far
-that cross-entropy may lie above a language's usual one is calibrated on the training texts; beyond it a text is
-rejected as being in no learned language.
+that cross-entropy may lie above a language's usual one is calibrated on all labelled texts, each judged by a model
+that was learned without it and its fold; beyond it a text is rejected as being in no learned language. A language with
+fewer than ``FEWEST`` different texts has no such limit.
 
 Defined cases: NULL texts and texts without a letter are ``und`` and rejected; so is everything if nothing was
 learned; rows without a language teach nothing; repeated rows count each; long texts are scored whole, in pieces;
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.common import free_name
+from cinelake.llm.common import free_name, saved
 from cinelake.llm.words import text_chunks
 
 UNKNOWN = "und"
@@ -30,7 +31,11 @@ DISCOUNT = 0.75
 PIECE = 1 << 19
 #: Texts per language that a model learns from, on average: drawn by hash where there are more.
 SAMPLE = 2000
-#: Of the training texts, this share must pass the calibrated limit, which is then widened by half.
+#: Parts that the labelled texts are dealt to for calibration, equal texts together.
+FOLDS = 5
+#: Different labelled texts that a language needs for a limit.
+FEWEST = 30
+#: Of the labelled texts, this share must pass the calibrated limit, which is then widened by half.
 ACCEPTED = 0.999
 #: How many characters' evidence the score reflects at most.
 EVIDENCE = 40
@@ -92,12 +97,12 @@ def pieces(texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
 
 
 def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the longest n-grams by language, with the hashes of their shorter ends."""
+    """Counts of the longest n-grams by language and fold, with the hashes of their shorter ends."""
     for batch in batches:
         for part, texts in text_chunks(batch):
-            langs = part["lang"].to_pylist()
-            for lang in sorted(set(langs)):
-                for _, group in pieces([t.decode() for t, of in zip(texts, langs) if of == lang]):
+            kinds = list(zip(part["lang"].to_pylist(), part["fold"].to_pylist()))
+            for lang, fold in sorted(set(kinds)):
+                for _, group in pieces([t.decode() for t, of in zip(texts, kinds) if of == (lang, fold)]):
                     chars, _ = characters(group)
                     ends = np.flatnonzero(chars)
                     hashes = grams(chars)
@@ -105,10 +110,10 @@ def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     at = ends[first]
                     # contexts: what stands before the last character
                     columns = [full, *(h[at] for h in hashes[:-1]), *(h[at - 1] for h in hashes[:-1])]
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at)), *(pa.array(c.view(np.int64)) for c in columns), pa.array(times)], names=GRAM_COLUMNS)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array([fold] * len(at), pa.int64()), *(pa.array(c.view(np.int64)) for c in columns), pa.array(times)], names=GRAM_COLUMNS)
 
 
-GRAM_COLUMNS = ["lang", f"gram{ORDER}", *(f"gram{k}" for k in range(1, ORDER)), *(f"context{k}" for k in range(1, ORDER)), "n"]
+GRAM_COLUMNS = ["lang", "fold", f"gram{ORDER}", *(f"gram{k}" for k in range(1, ORDER)), *(f"context{k}" for k in range(1, ORDER)), "n"]
 
 
 @dataclass
@@ -124,7 +129,7 @@ class LanguageModel:
 
     @classmethod
     def of_counts(cls, counts: dict[str, np.ndarray], langs: list[str]) -> LanguageModel:
-        """From the rows of ``count_grams``, summed. Shorter n-grams count the characters seen before them."""
+        """From the rows of ``count_grams``, of one fold or several. Shorter n-grams count the characters seen before them."""
         n_langs, lang = len(langs), np.searchsorted(langs, counts["lang"])
         rows = {k: counts[f"gram{k}"].view(np.uint64) for k in range(1, ORDER + 1)}
         context = {k + 1: counts[f"context{k}"].view(np.uint64) for k in range(1, ORDER)} | {1: np.zeros(len(lang), np.uint64)}
@@ -174,16 +179,22 @@ class LanguageModel:
             letters += np.bincount(owner, chars[ends] != 32, len(texts))
         return cost / np.maximum(size, 1)[:, None], np.where(letters > 0, size, 0)
 
-    def calibrate(self, lang: np.ndarray, entropy: np.ndarray, size: np.ndarray) -> None:
-        """Learn each language's usual cross-entropy, and how far above it texts lie: long ones, and all by their length."""
+    def calibrate(self, scored: DataFrame) -> None:
+        """Learn each language's usual cross-entropy, and how far above it texts lie: long ones, and all by their length.
+
+        ``scored`` has lang, key (equal for equal texts), entropy and size of texts that the judging model didn't see.
+        """
+        at = lambda value, share: F.percentile_approx(value, share, 10000)
+        usual = scored.groupBy("lang").agg(at("entropy", 0.5).alias("usual"), at("size", 0.5).alias("half"), F.approx_count_distinct("key").alias("texts"))
+        above = F.col("entropy") - F.col("usual")
+        limits = scored.join(F.broadcast(usual), "lang").groupBy("lang", "usual", "texts").agg(
+            at(F.when(F.col("size") >= F.col("half"), above), ACCEPTED).alias("long"), at(above * F.sqrt("size"), ACCEPTED).alias("short")
+        )
         self.usual, self.limit = np.zeros(len(self.langs)), np.full((len(self.langs), 2), np.inf)
-        for k, name in enumerate(self.langs):
-            own, n = entropy[lang == name], size[lang == name]
-            if len(own):
-                self.usual[k] = np.median(own)
-                above = own - self.usual[k]
-                long = above[n >= np.median(n)]
-                self.limit[k] = 1.5 * max(np.quantile(long, ACCEPTED), 0.2), 1.5 * max(np.quantile(above * np.sqrt(n), ACCEPTED), 1)
+        for row in limits.collect():
+            if row.texts >= FEWEST:
+                k = self.langs.index(row.lang)
+                self.usual[k], self.limit[k] = row.usual, (1.5 * max(row.long, 0.2), 1.5 * max(row.short, 1))
 
     def judge(self, texts: list[str]) -> list[tuple[str, float, bool]]:
         """Language, score and whether it is rejected, for each text."""
@@ -206,31 +217,40 @@ def found(keys: np.ndarray, table: np.ndarray, wanted: np.ndarray) -> np.ndarray
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """A model of every language in ``labelled`` (doc_id, text, lang), from some ``sample`` texts of each.
 
-    What comes to the driver are the distinct n-grams of the sample and one row per sampled text.
+    What comes to the driver are the distinct n-grams of the sample's folds and one row per language.
     """
-    labelled = labelled.filter("lang is not null and text is not null")
+    key = F.xxhash64("text")
+    labelled = labelled.filter("lang is not null and text is not null").select("doc_id", "text", "lang", key.alias("key"), F.pmod(key, F.lit(FOLDS)).cast("long").alias("fold"))
     sizes = {lang: n for lang, n in labelled.groupBy("lang").count().collect()}
     langs = sorted(sizes)
     if not langs:
         return LanguageModel([], [], [], 1)
     rate = F.element_at(F.create_map(*[F.lit(x) for lang in langs for x in (lang, min(1.0, sample / sizes[lang]))]), F.col("lang"))
-    drawn = labelled.filter(F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(1 << 20)) < rate * (1 << 20)).select("lang", "text")
+    drawn = labelled.filter(F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(1 << 20)) < rate * (1 << 20)).select("lang", "fold", "text")
     schema = ", ".join(f"`{c}` {'string' if c == 'lang' else 'long'}" for c in GRAM_COLUMNS)
     summed = drawn.mapInArrow(count_grams, schema).groupBy(*GRAM_COLUMNS[:-1]).agg(F.sum("n").alias("n")).toArrow()
     if not summed.num_rows:
         return LanguageModel([], [], [], 1)
     columns = {c: summed[c].to_numpy() for c in GRAM_COLUMNS if c != "lang"}
-    model = LanguageModel.of_counts(columns | {"lang": np.array(summed["lang"].to_pylist())}, sorted(set(summed["lang"].to_pylist())))
+    columns["lang"] = np.array(summed["lang"].to_pylist())
+    model = LanguageModel.of_counts(columns, sorted(set(columns["lang"].tolist())))
+    others = {k: columns["fold"] != k for k in range(FOLDS)}
+    others = {k: LanguageModel.of_counts({c: v[rest] for c, v in columns.items()}, model.langs) for k, rest in others.items() if rest.any()}
 
     def entropies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_chunks(batch):
-                entropy, size = model.cross_entropies([t.decode() for t in texts])
                 own = np.searchsorted(model.langs, part["lang"].to_pylist()).clip(max=len(model.langs) - 1)
-                yield pa.RecordBatch.from_arrays([part["lang"], pa.array(entropy[np.arange(len(own)), own]), pa.array(size)], ["lang", "entropy", "size"])
-
-    usual = drawn.mapInArrow(entropies, "lang string, entropy double, size double").filter("size > 0").toArrow()
-    model.calibrate(np.array(usual["lang"].to_pylist()), usual["entropy"].to_numpy(), usual["size"].to_numpy())
+                folds, entropy, size = np.asarray(part["fold"]), np.zeros(len(texts)), np.zeros(len(texts))
+                for k, other in others.items():
+                    at = np.flatnonzero(folds == k)
+                    if len(at):
+                        costs, size[at] = other.cross_entropies([texts[i].decode() for i in at])
+                        entropy[at] = costs[np.arange(len(at)), own[at]]
+                yield pa.RecordBatch.from_arrays([part["lang"], part["key"], pa.array(entropy), pa.array(size)], ["lang", "key", "entropy", "size"])
+
+    scored = labelled.select("lang", "key", "fold", "text").mapInArrow(entropies, "lang string, key long, entropy double, size double")
+    model.calibrate(saved(scored.filter("size > 0"), "language-fits"))
     return model
 
 

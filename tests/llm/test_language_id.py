@@ -42,6 +42,15 @@ def test_held_out_texts(spark):
     assert sum(r.language_.rejected for r in got) <= 1
 
 
+def test_rare_languages_are_not_rejected(spark):
+    rng = random.Random(4)
+    parts = ["".join(rng.choice("bdfgklmnprst") + rng.choice("aeiouy") for _ in range(2)) for _ in range(300)]
+    rare = lambda: " ".join(rng.choice(parts) + rng.choice(parts) for _ in range(30))
+    rows = [(i, words(rng, "bb", 40), "bb") for i in range(60)] + [(100 + i, rare(), "rr") for i in range(3)]
+    model = L.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert not any(rejected for _, _, rejected in model.judge([rare() for _ in range(50)]))
+
+
 def test_odd_texts(spark):
     model = learned(spark)
     texts = [None, "", "123 !?", "\0", "xqzw jjxq " * 40, words(random.Random(3), "bb", 300_000)]
