@@ -16,7 +16,6 @@ windows; columns other than ``doc_id`` and ``text`` are not read.
 
 from __future__ import annotations
 
-import re
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator
@@ -29,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from cinelake.llm.word_ids import ID, WordIds
 from cinelake.llm.words import text_chunks
 
 TIERS = (2048, 1024, 512)
@@ -38,59 +38,6 @@ SLACK = 15
 ROUND = 1_000_000
 #: Windows in a step group.
 STEP = 32
-#: Words whose ids a task remembers: those met in several chunks, and those met lately.
-OFTEN, LATELY = 400_000, 200_000
-ID = np.dtype("<u4")
-
-
-#: Byte-level models spell bytes that aren't printable with the letters from 256 on.
-SPELT = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
-
-
-class WordIds:
-    """Token ids of texts, as bytes, by a byte-level tokenizer that keeps letters together and never joins words.
-
-    Each distinct word is tokenised once while it is remembered.
-    """
-
-    #: Splits off a full stop or comma, which is a token of its own after a letter or digit; fewer words are distinct.
-    STOPS = re.compile(rb"(?<=[a-z0-9])(?=[.,](?:[ \t-\r]|$))")
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.model, self.often, self.lately = tokenizer, tokenizer.model, {}, {}
-
-    def encode(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Words of small Latin letters go straight to the model, for which nothing else prepares them."""
-        ids, others = {}, []
-        for word in words:
-            text = word.decode()
-            if text.isalpha() and max(text) < "\u0180" and text == text.lower():
-                spelt = text if text.isascii() else word.decode("latin-1").translate(SPELT)
-                ids[word] = [t.id for t in self.model.tokenize(spelt)]
-            else:
-                others.append(word)
-        ids.update(zip(others, (e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False))))
-        return {w: np.array(i, ID).tobytes() for w, i in ids.items()}
-
-    def known(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """The ids of each of ``words``."""
-        often = {w: self.often[w] for w in words & self.often.keys()}
-        rest = words - often.keys()
-        again = {w: self.lately.pop(w) for w in rest & self.lately.keys()}
-        fresh = self.encode(list(rest - again.keys()))
-        if len(self.often) + len(again) > OFTEN:
-            self.often = dict(often)
-        if len(self.lately) + len(fresh) > LATELY:
-            self.lately = {}
-        self.often |= again
-        self.lately |= fresh
-        return often | again | fresh
-
-    def of(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text. Case is dropped first, unless that could make up the name of a special token."""
-        split = [(t if b"<|" in t else self.STOPS.sub(b" ", t.lower())).split() for t in texts]
-        ids = self.known({w for words in split for w in words})
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
 
 
 class Piece(NamedTuple):

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.llm.best_fit import pack_whole
 from cinelake.llm.exact_dedup import exact_duplicates
 from cinelake.llm.language_id import identify, learn_languages
 from cinelake.llm.line_dedup import dedup_lines
@@ -96,6 +97,11 @@ def context_packing(spark: SparkSession, folder: str) -> DataFrame:
     return pack(table(spark, folder, "documents"), tokenizer_file())
 
 
+def whole_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies, whole if it can be, in training windows of up to 4096 tokens."""
+    return pack_whole(table(spark, folder, "documents"), tokenizer_file())
+
+
 def tokenizer_file() -> str:
     """The word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -10,14 +10,14 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from cinelake.llm import packing
+from cinelake.llm import packing, word_ids
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def test_round_trip(spark, monkeypatch):
     rng = random.Random(1)
-    vocabulary = ["Word", "it's", "end.", "a.b", "?!.", "x,", "É", "e\u0301.", "42.", "<|endoftext|>", "<|ENDOFTEXT|>", "ſo", "\u212a", "wh\xa0o", "\x1c", "..", "ΑΣ", "ŸÑ,", "façade", "ŉx", "straße", "łódź", "ªº", "İi", "naïve.", "ĸſ"]
+    vocabulary = ["Word", "it's", "end.", "a.b", "?!.", "x,", "É", "e\u0301.", "42.", "<|endoftext|>", "<|ENDOFTEXT|>", "ſo", "\u212a", "wh\xa0o", "\x1c", "..", "ΑΣ", "ŸÑ,", "façade", "ŉx", "straße", "łódź", "ªº", "İi", "naïve.", "ĸſ", "it's!", "É!?", "a.!", "\u212b.", "ab'll", "x\u0338=", "=\u0338", "don'", "'s", "a-b-"]
     texts = [rng.choice([" ", "\n", "  ", "\t"]).join(rng.choice(vocabulary) for _ in range(int(rng.paretovariate(0.6)) % 9000)) for _ in range(150)]
     texts += [None, "", " ", texts[0], "long. " * 20000]
     got = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3), FILE).collect()
@@ -45,10 +45,9 @@ def test_round_trip(spark, monkeypatch):
 
 
 def test_rounds_and_word_memory(monkeypatch):
-    monkeypatch.setattr(packing, "OFTEN", 3)
-    monkeypatch.setattr(packing, "LATELY", 3)
+    monkeypatch.setattr(word_ids, "REMEMBERED", 3)
     tokenizer = Tokenizer.from_file(FILE)
-    ids, rng = packing.WordIds(tokenizer), random.Random(2)
+    ids, rng = word_ids.WordIds(tokenizer), random.Random(2)
     for _ in range(30):
         texts = [" ".join(rng.choice("abcdefgh") * 3 for _ in range(5)).encode() for _ in range(3)]
         assert [np.frombuffer(b, "<u4").tolist() for b in ids.of(texts)] == [tokenizer.encode(t.decode(), add_special_tokens=False).ids for t in texts]
