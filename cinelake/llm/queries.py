@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.best_fit import pack_whole
 from cinelake.llm.exact_dedup import exact_duplicates
+from cinelake.llm.filter_audit import audit_filters
 from cinelake.llm.language_id import identify, learn_languages
 from cinelake.llm.line_dedup import dedup_lines
 from cinelake.llm.mixing import mix
@@ -17,6 +18,7 @@ from cinelake.llm.phrase_dedup import cut_repeated_passages
 from cinelake.llm.secret_scan import find_secrets
 from cinelake.llm.sharding import shard_by_bytes
 from cinelake.llm.simhash import near_duplicates
+from cinelake.llm.source_divergence import source_divergence
 from cinelake.llm.vector_search import search
 
 #: Articles and books count more than notes, and English more than other languages.
@@ -97,6 +99,16 @@ def context_packing(spark: SparkSession, folder: str) -> DataFrame:
     return pack(table(spark, folder, "documents"), tokenizer_file())
 
 
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and the words that set each apart."""
+    return source_divergence(table(spark, folder, "documents"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in all 120 orders."""
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
 def whole_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document lies, whole if it can be, in training windows of up to 4096 tokens."""
     return pack_whole(table(spark, folder, "documents"), tokenizer_file())
