@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.functions.json import whole_number
 from cinelake.schemas import GENRE_LIST
 
 # Reference SQL (DuckDB, over a ``genre_payloads`` view): the genres of the
@@ -35,6 +36,4 @@ def load_genres(payloads: DataFrame) -> DataFrame:
     )
     parsed = latest.select(F.from_json("latest.body", GENRE_LIST).alias("payload"))
     elements = parsed.select(F.inline(F.coalesce("payload.genres", F.array().cast(GENRE_LIST["genres"].dataType))))
-    return elements.select(
-        F.col("id").cast("int").alias("genre_id"), F.col("name").alias("genre_name")
-    )
+    return elements.select(whole_number(F.col("id"), "int").alias("genre_id"), F.col("name").alias("genre_name"))

@@ -2,7 +2,8 @@
 
 The pages of all months are fetched and logged, complete months are landed and loaded, their films' revenues are
 looked up in batches and merged, and the derived tables are rebuilt. Each batch of lookups is stored in the warehouse
-before the next begins, so a late failure repeats no earlier calls. A month with a failed page stays as it is.
+before the next begins, so a late failure repeats no earlier calls. A month with a failed page stays as it is. Without a
+genre list nothing is fetched or changed, as no result could name its genres.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.functions.json import is_json_object
 from cinelake.operators import analysis as A
 from cinelake.operators import ingest as I
 from cinelake.operators.enrich import MAX_ATTEMPTS, RATE_LIMITED, missing_revenue_keys
@@ -44,6 +46,9 @@ def refresh_from_api(
     the keys looked up (``id, partition_month``), which the transport gets as parameters.
     """
     genres = R.fetch_genre_payload(wh.spark, transport)
+    status, readable = genres.select("status", is_json_object("body")).first()
+    if status != 200 or not readable:
+        raise ConnectionError(f"the API gave no genre list (status {status})")
     pages = wh.append_log(PAGE_LOG, R.fetch_discover_pages(months, transport, concurrency, parameters=page_parameters))
     filled, empty = land(wh, choose_runs(pages))
     fresh = I.normalize_records(wh.raw_records(filled + empty))
@@ -55,7 +60,7 @@ def refresh_from_api(
         lookups = lookups.unionByName(wh.append_log(LOOKUP_LOG, R.fetch_revenue_lookups(part, transport, concurrency, sleep=sleep)))
     if filled or empty:
         replace_enriched_months(wh, fresh, filled, empty, lookups)
-        rebuild_results(wh, genres, as_of, filled + empty)
+        rebuild_results(wh, genres, as_of)
     return calls(pages, lookups)
 
 

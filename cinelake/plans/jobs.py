@@ -272,7 +272,7 @@ def load_month_partitions(spark: SparkSession, tables_dir: str, wh: Warehouse |
     wh = _film_warehouse(spark, tables_dir, "month-load", wh)
     chosen = choose_runs(Tables(spark, tables_dir).raw_pages)
     filled, empty = land(wh, chosen)
-    wh.replace_months(I.normalize_records(wh.raw_records(filled + empty)), filled, empty)
+    wh.replace_months(I.normalize_records(wh.raw_records(filled + empty)), filled + empty)
     return wh.film_table()
 
 
@@ -347,7 +347,7 @@ REFRESH_MONTH = dt.date(2026, 11, 1)
 def _film_warehouse(spark: SparkSession, tables_dir: str, label: str, wh: Warehouse | None = None) -> Warehouse:
     """``wh``, by default a new warehouse; without a film table it gets the folder's stored one."""
     wh = wh or run_warehouse(spark, label)
-    if not wh.exists(FILM):
+    if not wh.has_table(FILM):
         wh.import_film_table(Tables(spark, tables_dir).movie_history)
     return wh
 

@@ -64,7 +64,7 @@ DISCOVER_PAGE = T.StructType(
     ]
 )
 
-# Body of a genre-list response.
+# Body of a genre-list response. Ids may have a decimal point, like the numbers of records.
 GENRE_LIST = T.StructType(
     [
         T.StructField(
@@ -72,7 +72,7 @@ GENRE_LIST = T.StructType(
             T.ArrayType(
                 T.StructType(
                     [
-                        T.StructField("id", T.IntegerType()),
+                        T.StructField("id", T.DoubleType()),
                         T.StructField("name", T.StringType()),
                     ]
                 )

@@ -41,12 +41,35 @@ def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def hadoop_delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created earlier in the same run (staging only)."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in ``folder``; none if it doesn't exist."""
+    if not hadoop_path_exists(spark, folder):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return [status.getPath().getName() for status in p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a small new file, which appears with its whole content or not at all."""
+    jvm = spark.sparkContext._jvm
+    final, draft = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path}.{uuid.uuid4().hex}"))
+    fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file's content."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(p, True)
+    source = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
+    try:
+        return bytes(jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(source)).decode()
+    finally:
+        source.close()
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -53,7 +53,5 @@ def read_months(spark: SparkSession, folder: str, months: Iterable[dt.date]) ->
 def load_month_files(wh: Warehouse, folder: str, months: Iterable[dt.date]) -> DataFrame:
     """Replace ``months`` of the stored film table by what their raw files in ``folder`` hold; returns the table."""
     months = list(months)
-    rows = read_months(wh.spark, folder, months)
-    filled = {r[0] for r in rows.select("partition_month").distinct().collect()}  # a row per month
-    wh.replace_months(rows, sorted(filled), [m for m in months if m not in filled])
+    wh.replace_months(read_months(wh.spark, folder, months), months)
     return wh.film_table()

@@ -1,21 +1,14 @@
-"""The refresh's storage: a folder of Parquet tables, raw record folders and CSV exports.
+"""The refresh's storage: a folder of tables, raw record folders and CSV exports.
 
 Layout under ``root``::
 
-    movie/partition_month=YYYY-MM-DD/   the film table, one folder per month
-    genres/  movies_cleaned/  movies_analysis/  movie_title_analysis/
-    genre_year_statistics/  load_audit/  tables replaced whole
-    raw/request_month=YYYY-MM-DD/       one JSON-lines folder per month
-    exports/<table>/                    UTF-8 CSV with a header, in export order
-    _staging/<run>/                     intermediate copies of one run
-
-Months are replaced with dynamic partition overwrite, which rewrites only the
-months present in the written rows. Partitioned writes carry a ``rebalance``
-hint on the month: adaptive execution groups small months into few files and
-splits a month holding a large share of the rows over several tasks, instead
-of funnelling each month through one task. A month reloaded with no rows is replaced
-by writing an empty dataset into its folder, because a dynamic overwrite of
-zero rows would leave the old rows in place. There is one writer per warehouse;
+    movie/  movies_cleaned/  load_audit/          tables by month
+    genres/  movies_analysis/  movie_title_analysis/  genre_year_statistics/
+    raw/request_month=YYYY-MM-DD/                 one JSON-lines folder per month
+    exports/<table>/                              UTF-8 CSV with a header, in export order
+
+Tables are kept in versions (:mod:`cinelake.sources.versions`): a replaced month or table appears whole or not at all, and
+what a reader holds stays readable. Raw folders and exports are overwritten in place. There is one writer per warehouse;
 reruns are idempotent.
 """
 
@@ -23,20 +16,20 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinelake.schemas import MOVIE, MOVIE_COLUMNS
-from cinelake.session import hadoop_delete_own, hadoop_path_exists, shared_work_dir
+from cinelake.schemas import MOVIE_COLUMNS
+from cinelake.session import hadoop_path_exists, shared_work_dir
+from cinelake.sources.versions import WRITE_OPTIONS, VersionedTable
 
 FILM = "movie"
-FILM_IMPORT = "film_import"
 RAW = "raw"
 EXPORTS = "exports"
-STAGING = "_staging"
+MONTH = "partition_month"
 
 # CSV as pandas writes it: header, no index, doubled quotes, empty text for NULL
 # and for '', no trimming.
@@ -51,12 +44,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Output-committer setting for every write: task outputs are moved into place
-# at task commit instead of one by one at job commit, which dominates the cost
-# of writing many small month folders. A failed write can leave partial
-# output; every write here is an idempotent replacement, so a rerun repairs it.
-WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-
 _RAW_SCHEMA = T.StructType(
     [T.StructField("value", T.StringType()), T.StructField("request_month", T.DateType())]
 )
@@ -72,8 +59,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Markers this process wrote or read; a warehouse has a single writer.
-        self._markers: dict[str, str | None] = {}
 
     # -- paths ---------------------------------------------------------------
 
@@ -83,90 +68,63 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return hadoop_path_exists(self.spark, self.path(name))
 
-    # -- film table ----------------------------------------------------------
+    # -- tables --------------------------------------------------------------
+
+    def table(self, name: str, by: str | None = None) -> VersionedTable:
+        """The versions of table ``name``; ``by`` is the column that writes partition it by."""
+        return VersionedTable(self.spark, self.path(name), by)
+
+    def has_table(self, name: str) -> bool:
+        return self.table(name).version() is not None
+
+    def read(self, name: str) -> DataFrame:
+        """The latest version of a table, or all batches of a log."""
+        return self.table(name).read() if self.has_table(name) else self.spark.read.parquet(self.path(name))
+
+    def replace_table(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace table ``name`` whole and return it read back from storage."""
+        self.table(name).replace(df)
+        return self.read(name)
 
     def film_table(self) -> DataFrame:
-        """The stored film table. Months written before revenue existed read it as NULL."""
-        df = (
-            self.spark.read.schema(MOVIE)
-            .option("basePath", self.path(FILM))
-            .parquet(self.path(FILM))
-        )
-        return df.select(*MOVIE_COLUMNS)
+        """The stored film table."""
+        return self.read(FILM).select(*MOVIE_COLUMNS)
 
     def film_months(self, months: Iterable[dt.date]) -> DataFrame:
-        """Rows of the given months only (partition pruning)."""
-        return self.film_table().where(F.col("partition_month").isin(list(months)))
+        """Rows of the given months; no others are read."""
+        return self.table(FILM).read(values=months).select(*MOVIE_COLUMNS)
 
     def import_film_table(self, movies: DataFrame) -> None:
-        """Create the film table from ``movies``, adding the revenue column when absent.
-
-        Records a new import id, so tables derived from an earlier import are
-        rebuilt whole rather than month by month.
-        """
+        """Create the film table from ``movies``, adding the revenue column when absent."""
         if "revenue" not in movies.columns:
             movies = movies.withColumn("revenue", F.lit(None).cast("long"))
-        (
-            movies.select(*MOVIE_COLUMNS)
-            .hint("rebalance", "partition_month")
-            .write.options(**WRITE_OPTIONS).mode("overwrite")
-            .partitionBy("partition_month")
-            .parquet(self.path(FILM))
-        )
-        self.write_marker(FILM_IMPORT, uuid.uuid4().hex)
-
-    # -- markers -------------------------------------------------------------
-
-    def write_marker(self, name: str, value: str) -> None:
-        """Store one small text value under ``state/``."""
-        self.spark.createDataFrame([(value,)], "value string").write.options(**WRITE_OPTIONS).mode(
-            "overwrite"
-        ).parquet(self.path(f"state/{name}"))
-        self._markers[name] = value
-
-    def read_marker(self, name: str) -> str | None:
-        if name not in self._markers:
-            value = None
-            if self.exists(f"state/{name}"):
-                row = self.spark.read.parquet(self.path(f"state/{name}")).first()
-                value = None if row is None else row["value"]
-            self._markers[name] = value
-        return self._markers[name]
-
-    def replace_months(
-        self,
-        rows: DataFrame,
-        months: Iterable[dt.date],
-        empty: Iterable[dt.date] = (),
-        table: str = FILM,
-        schema: T.StructType = MOVIE,
-    ) -> None:
-        """Replace whole months of a month-partitioned table (the film table by default).
-
-        ``rows`` holds the new rows of ``months``; every month in ``empty`` is
-        cleared. Rows must not be read from the months being replaced (stage
-        them first), because an overwrite of a path being read loses data.
+        self.table(FILM, MONTH).replace(movies.select(*MOVIE_COLUMNS))
+
+    def replace_months(self, rows: DataFrame, months: Iterable[dt.date], table: str = FILM, note: Mapping = {}) -> None:
+        """Replace whole ``months`` of a table by month (the film table by default) in one step.
+
+        A month without rows is cleared. ``rows`` may be read from the table itself.
         """
-        months = list(months)
-        columns = [f.name for f in schema.fields]
-        if months:
-            (
-                rows.select(*columns)
-                .where(F.col("partition_month").isin(months))
-                .hint("rebalance", "partition_month")
-                .write.options(**WRITE_OPTIONS).mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("partition_month")
-                .parquet(self.path(table))
-            )
-        data_schema = T.StructType([f for f in schema.fields if f.name != "partition_month"])
-        for month in empty:
-            self.spark.createDataFrame([], data_schema).write.options(**WRITE_OPTIONS).mode("overwrite").parquet(
-                _month_dir(self.path(table), "partition_month", month)
-            )
+        self.table(table, MONTH).replace_parts(rows, months, note)
+
+    def update_from_films(self, name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Bring table ``name``, which ``derive`` makes of film rows month by month, up to date and return it.
 
-    def replace_partitions(self, name: str, df: DataFrame, *columns: str) -> None:
-        """Replace the partitions (by ``columns``) of table ``name`` that ``df`` holds rows for."""
+        Each version notes the film table's version that it was made of. So only months that have changed since are read
+        and derived again, also after a crash or when the film table went back to an earlier version.
+        """
+        films, made = self.table(FILM), self.table(name, MONTH)
+        latest, now = made.version(), films.version().number
+        since = latest.note["films"] if latest else None
+        changed = [dt.date.fromisoformat(m) for m in films.changed_since(since)]
+        if changed or not latest:
+            made.replace_parts(derive(self.film_months(changed)), changed, {"films": now})
+        return made.read()
+
+    # -- logs and exports ----------------------------------------------------
+
+    def add_to_log(self, name: str, df: DataFrame, *columns: str) -> None:
+        """Add rows to the log ``name`` in partitions by ``columns``, replacing what these held before."""
         (
             df.hint("rebalance", *columns)
             .write.options(**WRITE_OPTIONS).mode("overwrite")
@@ -175,16 +133,6 @@ class Warehouse:
             .parquet(self.path(name))
         )
 
-    # -- whole tables --------------------------------------------------------
-
-    def replace_table(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace table ``name`` whole and return it read back from storage."""
-        df.write.options(**WRITE_OPTIONS).mode("overwrite").parquet(self.path(name))
-        return self.read(name)
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
     def append_log(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the log ``name`` as a new batch, and return just these, read back."""
         path = f"{self.path(name)}/batch={uuid.uuid4().hex[:12]}"
@@ -241,19 +189,6 @@ class Warehouse:
         )
         return df.select("request_month", F.col("value").alias("record"))
 
-    # -- staging -------------------------------------------------------------
-
-    def stage(self, df: DataFrame, label: str) -> tuple[DataFrame, str]:
-        """Write ``df`` to a fresh staging folder and return it read back, with the folder."""
-        where = f"{self.path(STAGING)}/{label}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(where)
-        return self.spark.read.parquet(where), where
-
-    def drop_staging(self, where: str) -> None:
-        """Remove a staging folder created by :meth:`stage` in this run."""
-        if where.startswith(f"{self.path(STAGING)}/"):
-            hadoop_delete_own(self.spark, where)
-
 
 def run_warehouse(spark: SparkSession, label: str) -> Warehouse:
     """A new, empty warehouse folder for one run, under the shared work folder."""

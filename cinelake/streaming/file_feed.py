@@ -21,7 +21,7 @@ CURSOR_TABLE = "state/file_feed_cursor"
 
 def read_cursor(wh: Warehouse) -> str | None:
     """The stored cursor, or ``None`` before the first poll."""
-    if not wh.exists(CURSOR_TABLE):
+    if not wh.has_table(CURSOR_TABLE):
         return None
     row = wh.read(CURSOR_TABLE).first()
     return None if row is None else row["cursor"]

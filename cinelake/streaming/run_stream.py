@@ -81,7 +81,7 @@ class RunIngest:
 
     def _loaded_runs(self) -> DataFrame:
         spark = self.wh.spark
-        if self.wh.exists(LOADED_RUNS):
+        if self.wh.has_table(LOADED_RUNS):
             return self.wh.read(LOADED_RUNS).select("request_month", "run_id", "started_at")
         return spark.createDataFrame([], "request_month date, run_id long, started_at timestamp")
 
@@ -90,7 +90,7 @@ class RunIngest:
         touched = [r["request_month"] for r in pages.select("request_month").distinct().collect()]
         if not touched:
             return
-        self.wh.replace_partitions(
+        self.wh.add_to_log(
             PAGE_LOG, pages.withColumn("batch_id", F.lit(batch_id).cast("long")), "request_month", "batch_id"
         )
         page_log = self.wh.read(PAGE_LOG).where(F.col("request_month").isin(touched)).select(*_PAGE_COLUMNS)
@@ -117,8 +117,9 @@ class RunIngest:
         # One row per month: a small control table.
         newer = self.wh.spark.createDataFrame(newer, CHOSEN_RUNS_SCHEMA)
         report = reload_runs(self.wh, RunSelection(page_log, pages_index, newer), self.revenue_responses)
-        rebuild_results(self.wh, self.genre_payloads, self.as_of, list(report.months))
-        self.wh.replace_partitions(LOADED_RUNS, newer.select("request_month", "run_id", "started_at"), "request_month")
+        rebuild_results(self.wh, self.genre_payloads, self.as_of)
+        loaded_runs = self.wh.table(LOADED_RUNS, "request_month")
+        loaded_runs.replace_parts(newer.select("request_month", "run_id", "started_at"), report.months)
         log.info("batch %d: refreshed %s", batch_id, ", ".join(m.isoformat() for m in report.months))
 
 

@@ -8,10 +8,11 @@ import json
 class FakeCatalogue:
     """Deterministic responses keyed by request; picklable so executors can call it."""
 
-    def __init__(self, pages: dict[str, list[list[dict]]], failing_pages: dict[str, int], details: dict[int, list]):
+    def __init__(self, pages: dict[str, list[list[dict]]], failing_pages: dict[str, int], details: dict[int, list], genres: tuple[int, str] | None = None):
         self.pages = pages
         self.failing_pages = failing_pages
         self.details = details
+        self.genres = genres or (200, json.dumps({"genres": [{"id": 1, "name": "Drama"}]}))
         self.calls: dict[int, int] = {}
 
     def __call__(self, path: str, params: dict, timeout: float):
@@ -25,7 +26,7 @@ class FakeCatalogue:
             body = {"page": page, "results": pages[page - 1], "total_pages": len(pages)}
             return 200, {}, json.dumps(body)
         if path == "/genre/movie/list":
-            return 200, {}, json.dumps({"genres": [{"id": 1, "name": "Drama"}]})
+            return self.genres[0], {}, self.genres[1]
         movie_id = int(path.rsplit("/", 1)[1])
         script = self.details.get(movie_id, [404])
         # Attempts of one key run in one thread, in order: count them per instance copy.

@@ -7,6 +7,7 @@ import json
 
 import pytest
 
+from cinelake.operators.genres import load_genres
 from cinelake.operators.ingest import (
     latest_complete_runs,
     load_month_partitions,
@@ -139,3 +140,9 @@ def test_page_fields_count_null_results_as_zero_in_any_ansi_mode(spark):
             assert page_fields(log).first()["n_results"] == 0
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_genre_ids_may_have_a_decimal_point(spark):
+    body = '{"genres": [{"id": 18.0, "name": "Drama"}, {"id": 35, "name": "Comedy"}]}'
+    payloads = spark.sql("SELECT 1L AS payload_id, timestamp'2026-01-01' AS fetched_at, 200 AS status").selectExpr("*", f"'{body}' AS body")
+    assert sorted(load_genres(payloads).collect()) == [(18, "Drama"), (35, "Comedy")]
