@@ -15,6 +15,7 @@ from cinelake.operators.ingest import (
     page_index,
 )
 from cinelake.session import materialize
+from cinelake.sources.versions import VersionedTable
 
 
 def load_audit_counts(raw_pages: DataFrame, responses: DataFrame) -> DataFrame:
@@ -66,6 +67,22 @@ def refresh_impact(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def version_figures(films: VersionedTable) -> DataFrame:
+    """Film rows and known revenues of each month in every version of the film table.
+
+    ``refreshed_month`` is the month whose reload made the version. Months that versions share are read once.
+    """
+    rows, parts = films.history()
+    figures = rows.groupBy("write", "partition_month").agg(
+        F.count("*").alias("film_rows"), F.count("revenue").alias("known_revenues"),
+        F.sum(F.col("revenue").cast("decimal(28,0)")).alias("revenue_total"),
+    )
+    return parts.join(figures.withColumn("value", F.col("partition_month").cast("string")), ["write", "value"]).select(
+        "version", F.to_date(F.get_json_object("note", "$.reloaded[0]")).alias("refreshed_month"),
+        "partition_month", "film_rows", "known_revenues", "revenue_total",
+    )
+
+
 # Reference SQL (DuckDB, over ``raw_pages`` and ``revenue_responses`` views).
 LOAD_AUDIT_COUNTS_SQL = f"""
 WITH latest AS ({LATEST_COMPLETE_RUNS_SQL}),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from cinelake.operators import enrich as E
 from cinelake.operators import ingest as I
 from cinelake.operators.genres import load_genres as _load_genres
 from cinelake.plans import standins as S
-from cinelake.plans.refresh import Sources, backfill, choose_runs, enrich_stored, land, refresh_month
+from cinelake.plans.refresh import Sources, backfill, choose_runs, enrich_stored, land, refresh_month, refresh_statistics, reload_runs
 from cinelake.sources.tables import Tables
 from cinelake.sources.warehouse import FILM, Warehouse, run_warehouse
 from cinelake.streaming.file_feed import poll_new_files, read_cursor, start_after
@@ -370,3 +371,24 @@ def backfill_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh, src = _seeded_warehouse(spark, tables_dir, "backfill-refresh")
     backfill(wh, src)
     return wh.read("genre_year_statistics")
+
+
+def film_table_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh month after month, each as a new version of the film table; returns the figures of all versions."""
+    wh, src = _seeded_warehouse(spark, tables_dir, "film-versions")
+    chosen = choose_runs(src.raw_pages)
+    for month in chosen.months():
+        reload_runs(wh, chosen.of(month), src.revenue_responses)
+    return AU.version_figures(wh.table(FILM))
+
+
+def incremental_genre_year_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh month after month; returns the genre-year statistics after each refresh, merged from month summaries."""
+    wh, src = _seeded_warehouse(spark, tables_dir, "month-summaries")
+    refresh_statistics(wh, src.genre_payloads)
+    chosen, after = choose_runs(src.raw_pages), []
+    for month in chosen.months():
+        reload_runs(wh, chosen.of(month), src.revenue_responses)
+        after.append(refresh_statistics(wh, src.genre_payloads).select(F.lit(month).alias("refreshed_month"), "*"))
+    none = wh.read("genre_year_statistics").select(F.lit(None).cast("date").alias("refreshed_month"), "*").limit(0)
+    return reduce(DataFrame.unionByName, after, none)

@@ -131,6 +131,6 @@ class VersionedTable:
         A part that several versions share is there once, to be joined with those by ``write`` and value.
         """
         versions = [self.version(n) for n in self.numbers()]
-        parts = [(v.number, json.dumps(v.note), write, value) for v in versions for value, write in v.parts.items()]
-        rows = self._rows(versions[-1], {(value, write) for _, _, write, value in parts})
+        rows = self._rows(versions[-1], {part for v in versions for part in v.parts.items()})
+        parts = [(v.number, json.dumps(v.note), write.removeprefix("write="), value) for v in versions for value, write in v.parts.items()]
         return rows, self.spark.createDataFrame(parts, "version int, note string, write string, value string")

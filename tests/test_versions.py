@@ -46,6 +46,7 @@ def test_partitions_are_replaced_and_shared(spark, scratch):
     assert table.changed_since(0) == ["2026-01-01", "2026-02-01"] and table.changed_since(2) == []
     written, parts = table.history()
     assert written.count() == 2 + 3 + 4 + 1 and parts.count() == 3 + 3 + 2
+    assert parts.join(written.select("write", F.col("part").cast("string").alias("value")).distinct(), ["write", "value"]).count() == 8
 
     table.restore(0)
     assert figures(table.read()) == {"2026-01-01": 2, "2026-02-01": 3, "2026-03-01": 4} and table.version().note == {"restored": 0}
