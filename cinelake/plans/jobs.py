@@ -23,6 +23,8 @@ from cinelake.operators import ingest as I
 from cinelake.operators.genres import load_genres as _load_genres
 from cinelake.plans import standins as S
 from cinelake.plans.refresh import Sources, backfill, choose_runs, enrich_stored, land, refresh_month, refresh_statistics, reload_runs
+from cinelake.session import materialize
+from cinelake.sources.csv_file import csv_records, write_csv_file
 from cinelake.sources.tables import Tables
 from cinelake.sources.warehouse import FILM, Warehouse, run_warehouse
 from cinelake.streaming.file_feed import poll_new_files, read_cursor, start_after
@@ -83,6 +85,15 @@ def movie_title_analysis(spark: SparkSession, tables_dir: str, wh: Warehouse | N
     return _stored(spark, wh, "movie_title_analysis", A.title_analysis(_analysis(spark, tables_dir)), A.title_export_order)
 
 
+def title_export_csv(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """The title analysis as one CSV file in export order; returns its records."""
+    wh = wh or run_warehouse(spark, "title-export")
+    order = [F.col("revenue").desc_nulls_last(), F.col("popularity").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ("title", "id", "release_year")]]
+    records = materialize(csv_records(A.title_analysis(_analysis(spark, tables_dir)), order))
+    write_csv_file(records, wh.path("exports/movie_title_analysis.csv"))
+    return records
+
+
 def genre_year_statistics(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Per genre and year: mean popularity and revenue, distinct films, correlation; also as CSV."""
     stats = A.genre_year_statistics(_analysis(spark, tables_dir))
