@@ -1,8 +1,8 @@
 """Deal documents to a fixed number of shards of nearly equal bytes, equal texts together.
 
 The documents are ordered by text digest, so that a group of equal texts is one atomic, contiguous run. Binary
-search finds the smallest shard capacity for which a greedy pass needs no more than the given number of shards,
-and the run is cut where that pass cuts it.
+search finds the smallest shard capacity for which a greedy pass needs no more than the given number of shards.
+Within that capacity the run is cut evenly: each shard ends at the group end nearest to its fair share of what is left.
 
 A pass asks only one thing of the data: the last group end at or before some byte. It asks a small sketch, which
 has the first and last group end in each of some thousand equal byte ranges. That leaves an interval of possible
@@ -29,12 +29,12 @@ from cinelake.llm.common import in_order, saved
 FIRST_BITS, MORE_BITS = 13, 6
 
 
-def greedy_cuts(last_end: Callable[[int], int], total: int, capacity: int, shards: int) -> list[int]:
-    """Where shards end when each takes all it can; the last is below ``total`` if they don't hold everything."""
-    cuts = [0]
+def greedy_cuts(last_end: Callable[[int], int], total: int, capacity: int, shards: int, start: int = 0) -> list[int]:
+    """Where shards after ``start`` end when each takes all it can; the last is below ``total`` if they don't hold everything."""
+    cuts = [start]
     while cuts[-1] < total and len(cuts) <= shards:
         cuts.append(total if cuts[-1] + capacity >= total else max(cuts[-1], last_end(cuts[-1] + capacity)))
-    return cuts[1:]
+    return cuts[1:] or cuts
 
 
 def smallest_capacity(last_end: Callable[[int], int], total: int, shards: int, low: int, high: int) -> int:
@@ -69,6 +69,35 @@ class GroupEnds:
         return self.surely(byte) if i < 0 or self.stretches[i][2] or self.stretches[i][1] <= byte else byte
 
 
+def fair_share(groups: list[int], total: int, shards: int) -> float:
+    """The bytes that each of ``shards`` gets of ``total``, if groups above that (of ``groups``) have a shard to themselves."""
+    share = total / shards
+    for size in sorted(groups, reverse=True):
+        if size <= share or shards == 1:
+            break
+        total, shards = total - size, shards - 1
+        share = total / shards
+    return share
+
+
+def even_cuts(known: GroupEnds, large: list[tuple[int, int]], total: int, capacity: int, shards: int) -> list[int]:
+    """Where shards of up to ``capacity`` end such that each is close to its fair share; ``large`` has (end, bytes) of large groups.
+
+    A cut counts only if the greedy pass can still place the rest; its own cut always does.
+    """
+    ends = sorted({end for first, last, _ in known.stretches for end in (first, last)})
+    cuts = [0]
+    for left in range(shards - 1, 0, -1):
+        start = cuts[-1]
+        if start == total:
+            break
+        aim = start + fair_share([size for end, size in large if end > start], total - start, left + 1)
+        possible = ends[bisect_right(ends, start) : bisect_right(ends, start + capacity)]
+        fits = lambda end: greedy_cuts(known.surely, total, capacity, left, end)[-1] == total
+        cuts.append(next(end for end in sorted(possible, key=lambda end: abs(end - aim)) if fits(end)))
+    return cuts[1:] if cuts[-1] == total else [*cuts[1:], total]
+
+
 def sketch(ends: DataFrame, ranges: list[tuple[int, int]], bits: int) -> list[tuple[int, int, bool]]:
     """The stretch of group ends in every range of ``2 ** bits`` bytes within ``ranges``."""
     inside = reduce(lambda a, b: a | b, [F.col("end").between(*r) for r in ranges])
@@ -91,7 +120,8 @@ def minimax_cuts(ends: DataFrame, shards: int) -> list[int]:
         low = smallest_capacity(known.perhaps, total, shards, low, high)
         high = smallest_capacity(known.surely, total, shards, low, high)
         if low == high:
-            return greedy_cuts(known.surely, total, high, shards)
+            large = ends.filter(F.col("bytes") > total // (4 * shards)).select("end", "bytes").collect()  # fewer than 4 * shards
+            return even_cuts(known, [tuple(row) for row in large], total, high, shards)
         # with any capacity left, the pass's k-th question lies between these bytes
         asked = zip([0, *greedy_cuts(known.surely, total, low, shards)], [0, *greedy_cuts(known.perhaps, total, high, shards)])
         ranges = [((a + low) >> bits << bits, ((b + high) >> bits << bits) + (1 << bits) - 1) for a, b in asked]
