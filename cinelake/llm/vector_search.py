@@ -12,8 +12,8 @@ Lists are split into parts of bounded size, and a query meets each part separate
 of all rows fills more parts, not a larger one.
 
 Defined cases: vectors that are NULL, zero, or hold NULL or non-finite components take no part, nor do NULL ids and
-vectors of another length than most; ties go to the smaller id; rows that repeat an id are one candidate; a query with
-fewer candidates than asked for gets what its lists hold, and everything if there is only one list.
+vectors of another length than most; ties go to the smaller id; rows that repeat an id are one candidate; a query whose
+lists hold fewer candidates than asked for looks into all lists, without dropping any.
 """
 
 from __future__ import annotations
@@ -183,11 +183,6 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, lists: int | Non
     parts = indexed.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))  # a row per list
     cell = lambda part: (F.col("list").cast("long") * (1 << 32) + part).alias("cell")
     stored = indexed.join(F.broadcast(parts), "list").select(cell(F.pmod(F.xxhash64("vec_id"), "parts")), F.lit(0).alias("kind"), "vec_id", "embedding", F.lit(0.0).alias("bound"))
-    asked = usable(queries).mapInArrow(aim, "vec_id long, embedding array<float>, bound double, lists array<int>")
-    asked = asked.select("vec_id", "embedding", "bound", F.explode("lists").alias("list"))
-    asked = asked.join(F.broadcast(parts), "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    asked = asked.select(cell(F.col("part")), F.lit(1).alias("kind"), "vec_id", "embedding", "bound")
-
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, kept, turned = [], [], None
         for _, part in by_key(batches, "cell"):
@@ -214,7 +209,19 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, lists: int | Non
                 hits = [asking[query[top]], ids[0][near[top]], scores[top]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in hits], ["query_id", "vec_id", "score"])
 
-    found = stored.unionByName(asked).repartition("cell").sortWithinPartitions("cell", "kind").mapInArrow(scan, HITS)
+    def found(asked: DataFrame) -> DataFrame:
+        """The best hits of queries (vec_id, embedding, bound) in each ``list`` that they look into."""
+        asked = asked.join(F.broadcast(parts), "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        asked = asked.select(cell(F.col("part")), F.lit(1).alias("kind"), "vec_id", "embedding", "bound")
+        return stored.unionByName(asked).repartition("cell").sortWithinPartitions("cell", "kind").mapInArrow(scan, HITS)
+
+    asked = saved(usable(queries).mapInArrow(aim, "vec_id long, embedding array<float>, bound double, lists array<int>"), "vector-queries")
+    hits = saved(found(asked.select("vec_id", "embedding", "bound", F.explode("lists").alias("list"))), "vector-hits")
+    answered = hits.groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).filter(F.col("n") >= k)
+    short = asked.join(answered, F.col("vec_id") == F.col("query_id"), "left_anti")
+    if not short.isEmpty():
+        every = F.explode(F.sequence(F.lit(0), F.lit(len(centres) - 1)))
+        hits = hits.union(found(short.select("vec_id", "embedding", F.lit(np.inf).alias("bound"), every.alias("list"))))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
+    ranked = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

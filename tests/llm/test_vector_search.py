@@ -73,3 +73,12 @@ def test_most_rows_alike_still_fill_every_answer(spark):
     assert len(got) == 40 and all(len(hits) == 20 for hits in got.values())
     hits = [i for i, _ in got[905] if i >= 900]
     assert hits == [i for i in range(900, 1400) if i != 905][: len(hits)]
+
+
+def test_queries_in_small_distant_clusters_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(3)
+    near, far = rng.normal(size=(3000, 8)), rng.normal(size=(5, 8)) * 0.01 + 60 * np.eye(8)[0]
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate([*near, *far])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = V.search(vectors, vectors.filter("vec_id >= 3000"), k=20, probes=1).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in got} == {i: 20 for i in range(3000, 3005)}
