@@ -14,6 +14,7 @@ columns are carried along.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
@@ -60,24 +61,35 @@ def repeated_lines(docs: DataFrame, window: int, long: int) -> DataFrame:
     return later.groupBy("doc_key").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + F.col("n") - 1)))).alias("repeated"))
 
 
+def let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of ``value``, which is computed once however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
+
+
+def without_lines(text: Column, repeated: Column) -> Column:
+    """``text`` without the filled lines numbered ``repeated``: the stretches between them, in linear time."""
+
+    def between(x: Column) -> Column:
+        stretch = lambda end, i: F.slice(x["lines"], F.get(x["edges"], i) + 2, F.get(x["edges"], i + 1) - F.get(x["edges"], i) - 1)
+        return F.array_join(F.flatten(F.transform(F.slice(x["edges"], 2, F.size(x["edges"])), stretch)), "\n")
+
+    def cut(x: Column) -> Column:
+        gone = F.array_sort(F.transform(repeated, lambda n: F.get(x["filled"], n)))
+        edges = F.concat(F.array(F.lit(-1)), gone, F.array(F.size(x["lines"])))
+        return let(F.struct(x["lines"].alias("lines"), edges.alias("edges")), between)
+
+    places = lambda lines: F.filter(F.transform(lines, lambda line, i: F.when(filled(line), i)), lambda i: i.isNotNull())
+    return let(F.split(text, "\n"), lambda lines: let(F.struct(lines.alias("lines"), places(lines).alias("filled")), cut))
+
+
 def dedup_lines(docs: DataFrame, window: int = 3, long: int = 50) -> DataFrame:
     """``docs`` without later repeated runs of ``window`` or more lines or over ``long`` words, and with ``n_lines`` and ``n_removed``."""
     key, repeated, n_lines, n_removed = (free_name(docs, c) for c in ("doc_key", "repeated", "n_lines", "n_removed"))
     cuts = repeated_lines(docs.select("doc_id", "text"), window, long).select(F.col("doc_key").alias(key), F.col("repeated").alias(repeated))
-    lines = F.split("text", "\n")
-    # a filled line's number is the count of filled lines before it
-    numbered = F.aggregate(
-        lines,
-        F.struct(F.lit(0).alias("n"), F.array().cast("array<string>").alias("kept")),
-        lambda so_far, line: F.struct(
-            (so_far["n"] + filled(line).cast("int")).alias("n"),
-            F.when(filled(line) & F.array_contains(repeated, so_far["n"]), so_far["kept"]).otherwise(F.array_append(so_far["kept"], line)).alias("kept"),
-        ),
-    )
-    text = F.when(F.col(repeated).isNull(), F.col("text")).otherwise(F.array_join(numbered["kept"], "\n"))
+    text = F.when(F.col(repeated).isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col(repeated)))
     joined = docs.withColumn(key, text_key()).join(cuts, key, "left")
     return joined.select(
         *[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
-        F.coalesce(F.size(F.filter(lines, filled)), F.lit(0)).alias(n_lines),
+        F.coalesce(F.size(F.filter(F.split("text", "\n"), filled)), F.lit(0)).alias(n_lines),
         F.coalesce(F.size(repeated), F.lit(0)).alias(n_removed),
     )
