@@ -32,6 +32,8 @@ from cinelake.llm.words import by_key, runs, text_chunks, word_hashes
 PHRASE = 4
 #: Text that one shard holds on average. Its phrases, automaton and window hashes take some ten times that.
 SHARD_BYTES = 6_000_000
+#: Partitions at most; with more shards, a task works on several, one after the other.
+PARTITIONS = 10_000
 NEVER = np.uint64(2**64 - 1)
 
 
@@ -216,7 +218,7 @@ def cut_windows(window: int):
 def in_shards(first: DataFrame, docs: DataFrame, shards: int) -> DataFrame:
     """Shard by shard, the rows of ``first`` before the documents."""
     both = first.withColumn("kind", F.lit(0)).unionByName(docs.withColumn("kind", F.lit(1)), allowMissingColumns=True)
-    return both.repartition(shards, "shard").sortWithinPartitions("shard", "kind")
+    return both.repartition(min(shards, PARTITIONS), "shard").sortWithinPartitions("shard", "kind")
 
 
 def cut_repeated_passages(docs: DataFrame, window: int = 35, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -232,6 +234,6 @@ def cut_repeated_passages(docs: DataFrame, window: int = 35, shard_bytes: int =
     recurring = saved(recurring.select("a", "b", F.explode("shards").alias("shard")), "phrases")
 
     windows = in_shards(recurring, docs.select("shard", "text"), shards).mapInArrow(locate_phrases(window, bits), "bucket long, shard int, hashes binary")
-    known = windows.repartition(shards, "bucket").sortWithinPartitions("bucket").mapInArrow(confirm_windows, "bucket long, shard int, hashes binary")
+    known = windows.repartition(min(shards, PARTITIONS), "bucket").sortWithinPartitions("bucket").mapInArrow(confirm_windows, "bucket long, shard int, hashes binary")
     cuts = in_shards(known.select("shard", "hashes"), docs, shards)
     return cuts.mapInArrow(cut_windows(window), "doc_id long, text string, n_words long, n_removed long")

@@ -57,7 +57,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint over three-word shingles and its component at up to three differing bits."""
-    return near_duplicates(table(spark, folder, "documents"), shingle=3, radius=3).drop("doc_key")
+    return near_duplicates(table(spark, folder, "documents"), shingle=3, radius=3).drop("doc_key", "component")
 
 
 def training_rows(docs: DataFrame) -> DataFrame:

@@ -182,7 +182,7 @@ def hexadecimal(fingerprint: Column) -> Column:
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """Each document's ``fingerprint`` and ``component_id``, the smallest ``doc_id`` reachable over links.
 
-    ``doc_key`` identifies the row (see ``text_key``).
+    ``doc_key`` identifies the row (see ``text_key``), and ``component`` the component even if none of its ids is known.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_key().alias("doc_key"))
     rows = saved(rows.mapInArrow(fingerprints(shingle), "doc_id long, doc_key string, print long"), "fingerprints")
@@ -190,5 +190,5 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     roots = components(near_links(prints.select("print"), radius)).withColumnRenamed("node", "print")
     rooted = saved(prints.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print")), "rooted-fingerprints")
     least = rooted.groupBy("root").agg(F.count("*").alias("prints"), F.min("first_id").alias("component_id"))
-    facts = saved(join_facts(rooted, saved(least, "components"), "root", "prints").select("print", "size", "component_id"), "fingerprint-components")
-    return join_facts(rows, facts, "print", "size").select("doc_id", hexadecimal(F.col("print")).alias("fingerprint"), "component_id", "doc_key")
+    facts = saved(join_facts(rooted, saved(least, "components"), "root", "prints").select("print", "size", "component_id", F.col("root").alias("component")), "fingerprint-components")
+    return join_facts(rows, facts, "print", "size").select("doc_id", hexadecimal(F.col("print")).alias("fingerprint"), "component_id", "doc_key", "component")
