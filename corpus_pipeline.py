@@ -32,11 +32,14 @@ def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
+    """One document of each group of near-duplicates: the one with the smallest id. Repeated rows count as one document.
+
+    If no id of a group is known, one of its texts stays all the same. NULL texts are near-duplicates of empty ones.
+    """
     key = free_name(docs, "doc_key")
-    kept = near_duplicates(docs, shingle=3, radius=3).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    rows = docs.withColumn(key, text_key())
-    return rows.join(kept.select(F.col("doc_key").alias(key)).distinct(), key, "left_semi").dropDuplicates([key]).select(*docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key"))["doc_key"]
+    kept = near_duplicates(docs, shingle=3, radius=3).groupBy("component").agg(first.alias(key)).select(key)
+    return docs.withColumn(key, text_key()).join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def weighted(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
