@@ -178,7 +178,12 @@ def month_records(
     ``1..T`` gives a row, a record shown on two pages gives two, and ``record``
     is the element as compact JSON text with every field kept.
     """
-    exploded = chosen_bodies(raw_pages, runs, pages).select(
+    return page_records(chosen_bodies(raw_pages, runs, pages))
+
+
+def page_records(bodies: DataFrame) -> DataFrame:
+    """Records of the given pages (``request_month, run_id, page, body``), as :func:`month_records` gives them."""
+    exploded = bodies.select(
         "request_month", "run_id", "page",
         F.posexplode(F.from_json("body", DISCOVER_PAGE).getField("results")).alias("_pos", "record"),
     )
@@ -201,11 +206,9 @@ def month_record_ids(
     return ids.select("request_month", whole_number(F.col("_r.id"), "int").alias("id"))
 
 
-def month_record_counts(
-    raw_pages: DataFrame, runs: DataFrame | None = None, pages: DataFrame | None = None
-) -> DataFrame:
-    """Number of records per month of the chosen runs (months without records are absent)."""
-    sizes = chosen_bodies(raw_pages, runs, pages).select(
+def record_counts(bodies: DataFrame) -> DataFrame:
+    """Number of records per month of the given pages (months without records are absent)."""
+    sizes = bodies.select(
         "request_month",
         F.coalesce(F.size(F.from_json("body", DISCOVER_PAGE).getField("results")), F.lit(0)).alias("_n"),
     )

@@ -123,16 +123,6 @@ class Warehouse:
 
     # -- logs and exports ----------------------------------------------------
 
-    def add_to_log(self, name: str, df: DataFrame, *columns: str) -> None:
-        """Add rows to the log ``name`` in partitions by ``columns``, replacing what these held before."""
-        (
-            df.hint("rebalance", *columns)
-            .write.options(**WRITE_OPTIONS).mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*columns)
-            .parquet(self.path(name))
-        )
-
     def append_log(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the log ``name`` as a new batch, and return just these, read back."""
         path = f"{self.path(name)}/batch={uuid.uuid4().hex[:12]}"

@@ -1,17 +1,14 @@
 """Ingest fetch runs as their pages arrive, refreshing each month once per newer complete run.
 
 Page-log rows (the ``raw_pages`` columns) arrive as files in a landing folder.
-A Structured Streaming file source picks them up and ``foreachBatch`` does the
-work of each micro-batch:
-
-1. append the batch's rows to the warehouse's page log, under the batch id, so
-   a replayed batch overwrites its own rows instead of adding copies;
-2. for the months the batch touched, find the latest complete run in the whole
-   log (a run counts once all its pages are there; copies count once);
-3. keep the runs newer than the month's last loaded run (page-1 fetch time,
-   then run id), recorded in the ``stream_runs`` table;
-4. reload and enrich those months, rebuild the result tables, and only then
-   record the runs as loaded.
+:mod:`cinelake.streaming.complete_runs` keeps the pages of incomplete runs in the
+stream's state and gives each batch the runs that it completes, so no batch
+reads pages of earlier ones. ``foreachBatch`` then
+
+1. takes each month's latest completed run (page-1 fetch time, then run id), if
+   it is newer than the month's last loaded run, recorded in ``stream_runs``;
+2. reloads and enriches those months, rebuilds the result tables, and only then
+   records the runs as loaded.
 
 Progress lives in the stream checkpoint; a restart resumes after the last
 committed batch, and a batch interrupted half-way is replayed idempotently.
@@ -31,15 +28,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cinelake.operators import analysis as A
-from cinelake.operators.ingest import latest_complete_runs, page_index
-from cinelake.plans.refresh import CHOSEN_RUNS_SCHEMA, RunSelection, rebuild_results, reload_runs
+from cinelake.plans.refresh import land_pages, rebuild_results, reload_landed
 from cinelake.session import materialize
 from cinelake.sources.warehouse import Warehouse
+from cinelake.streaming.complete_runs import complete_runs
 
 log = logging.getLogger(__name__)
 
-PAGE_LOG = "page_log"
 LOADED_RUNS = "stream_runs"
+LOADED_SCHEMA = "request_month date, run_id long, started_at timestamp"
 
 # Columns of one logged page fetch.
 PAGE_ROW = T.StructType(
@@ -83,44 +80,26 @@ class RunIngest:
         spark = self.wh.spark
         if self.wh.has_table(LOADED_RUNS):
             return self.wh.read(LOADED_RUNS).select("request_month", "run_id", "started_at")
-        return spark.createDataFrame([], "request_month date, run_id long, started_at timestamp")
+        return spark.createDataFrame([], LOADED_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        pages = batch.select(*_PAGE_COLUMNS).dropDuplicates(["fetch_id"])
-        touched = [r["request_month"] for r in pages.select("request_month").distinct().collect()]
-        if not touched:
-            return
-        self.wh.add_to_log(
-            PAGE_LOG, pages.withColumn("batch_id", F.lit(batch_id).cast("long")), "request_month", "batch_id"
-        )
-        page_log = self.wh.read(PAGE_LOG).where(F.col("request_month").isin(touched)).select(*_PAGE_COLUMNS)
-        pages_index = materialize(page_index(page_log))
-        candidates = latest_complete_runs(page_log, pages_index)
-        loaded = self._loaded_runs().select(
-            "request_month", F.col("run_id").alias("_run"), F.col("started_at").alias("_at")
-        )
-        newer = (
-            candidates.join(loaded, "request_month", "left")
-            .where(
-                F.col("_run").isNull()
-                | (
-                    F.struct("started_at", "run_id")
-                    > F.struct(F.col("_at").alias("started_at"), F.col("_run").alias("run_id"))
-                )
-            )
-            .select("request_month", "run_id", "started_at", "total_pages")
-            .collect()
+        pages = materialize(batch)  # once, as the stream's state moves on with it
+        latest = pages.groupBy("request_month").agg(F.max(F.struct("started_at", "run_id")).alias("run")).select("request_month", "run.*")
+        loaded = self._loaded_runs().select("request_month", F.struct("started_at", "run_id").alias("loaded"))
+        newer = latest.join(loaded, "request_month", "left").where(
+            F.col("loaded").isNull() | (F.struct("started_at", "run_id") > F.col("loaded"))
         )
-        if not newer:
+        runs = newer.select("request_month", "run_id", "started_at").collect()  # a row per month
+        if not runs:
             log.info("batch %d: no newer complete run", batch_id)
             return
-        # One row per month: a small control table.
-        newer = self.wh.spark.createDataFrame(newer, CHOSEN_RUNS_SCHEMA)
-        report = reload_runs(self.wh, RunSelection(page_log, pages_index, newer), self.revenue_responses)
+        months = sorted(r["request_month"] for r in runs)
+        bodies = pages.where(F.col("run_id").isin([r["run_id"] for r in runs]))
+        reload_landed(self.wh, *land_pages(self.wh, bodies, months), self.revenue_responses)
         rebuild_results(self.wh, self.genre_payloads, self.as_of)
-        loaded_runs = self.wh.table(LOADED_RUNS, "request_month")
-        loaded_runs.replace_parts(newer.select("request_month", "run_id", "started_at"), report.months)
-        log.info("batch %d: refreshed %s", batch_id, ", ".join(m.isoformat() for m in report.months))
+        runs = self.wh.spark.createDataFrame(runs, LOADED_SCHEMA)
+        self.wh.table(LOADED_RUNS, "request_month").replace_parts(runs, months)
+        log.info("batch %d: refreshed %s", batch_id, ", ".join(m.isoformat() for m in months))
 
 
 def start_run_ingest(
@@ -131,7 +110,7 @@ def start_run_ingest(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the run stream; ``available_now`` drains what has landed and stops."""
-    writer = pages.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
+    writer = complete_runs(pages).writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

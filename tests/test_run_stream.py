@@ -123,8 +123,7 @@ def test_stream_reloads_newest_complete_runs_and_survives_restart(spark, setup):
     loaded = {(r["request_month"], r["run_id"]) for r in wh.read(LOADED_RUNS).collect()}
     assert loaded == {(NOV, 100), (DEC, 300)}
 
-    page_log = wh.read("page_log")
-    assert page_log.count() == page_log.dropDuplicates(["fetch_id", "batch_id"]).count()
+    assert not wh.exists("page_log")  # pages of incomplete runs wait in the stream's state
     assert wh.read("genre_year_statistics").count() >= 1
 
 
