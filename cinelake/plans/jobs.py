@@ -20,6 +20,7 @@ from cinelake.operators import audit as AU
 from cinelake.operators import dashboard as D
 from cinelake.operators import enrich as E
 from cinelake.operators import ingest as I
+from cinelake.operators import revenue_model as M
 from cinelake.operators.genres import load_genres as _load_genres
 from cinelake.plans import standins as S
 from cinelake.plans.refresh import Sources, backfill, choose_runs, enrich_stored, land, refresh_month, refresh_statistics, reload_runs
@@ -403,3 +404,23 @@ def incremental_genre_year_statistics(spark: SparkSession, tables_dir: str) -> D
         after.append(refresh_statistics(wh, src.genre_payloads).select(F.lit(month).alias("refreshed_month"), "*"))
     none = wh.read("genre_year_statistics").select(F.lit(None).cast("date").alias("refreshed_month"), "*").limit(0)
     return reduce(DataFrame.unionByName, after, none)
+
+
+def carry_over_revenues(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Refresh every month that has a complete run; films whose lookup gives no answer keep the revenue they had."""
+    wh, t = _film_warehouse(spark, tables_dir, "kept-revenues", wh), Tables(spark, tables_dir)
+    reload_runs(wh, choose_runs(t.raw_pages), t.revenue_responses, keep_revenues=True)
+    return wh.film_table()
+
+
+# --- revenue model ------------------------------------------------------------------
+
+
+def estimate_film_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every film's reported revenue, and one estimated from its other data."""
+    return M.estimate_revenues(Tables(spark, tables_dir).movie_history)
+
+
+def popularity_effect_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much revenue rises with popularity in each genre, among films of the same year, and how certain that is."""
+    return M.popularity_effects(_analysis(spark, tables_dir))
