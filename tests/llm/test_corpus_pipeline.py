@@ -37,3 +37,11 @@ def test_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = saved(stage(spark, docs, ""), "stage")
         assert docs.count() == 0
+
+
+def test_near_duplicates_without_ids(spark):
+    text = " ".join(f"w{i}" for i in range(400))
+    rows = [(None, text), (None, text), (None, text + " more"), (None, "other words here"), (7, "x y z"), (3, "x y z"), (3, "x y z"), (None, "x y z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.text[:5], r.doc_id) for r in corpus_pipeline.one_of_each(spark, docs, "").collect())
+    assert got == [("other", None), ("w0 w1", None), ("x y z", 3)]
